@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ordermart.deliveries import Deliveries
 from ordermart.functions.months import DEFAULT_REPORT_TZ
 from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_mobile
-from ordermart.operators import kpis
+from ordermart.operators import analytics, approx, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
+from ordermart.plans import sql_kpis
 from ordermart.sources import customers as customer_source
 from ordermart.sources import orders as order_source
 from ordermart.tables import Tables
@@ -139,3 +140,153 @@ def top_customers_window(
     spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, window_days: int = 30, mask: bool = True
 ) -> DataFrame:
     return kpis.top_customers_window(Deliveries(spark, root).headers, now, window_days, mask)
+
+
+# ---- SQL family over the stored tables ---------------------------------------------------
+
+
+def sql_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    return sql_kpis.sql_repeat_customers(spark, Tables(spark, root).order_master)
+
+
+def sql_monthly_order_trends(spark: SparkSession, root: str) -> DataFrame:
+    return sql_kpis.sql_monthly_order_trends(spark, Tables(spark, root).order_master)
+
+
+def sql_regional_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sql_kpis.sql_regional_revenue(spark, t.order_master, t.customer_master)
+
+
+def sql_top_customers(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, limit: int = 10) -> DataFrame:
+    return sql_kpis.sql_top_customers(spark, Tables(spark, root).order_master, now, limit)
+
+
+def stored_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sql_kpis.stored_monthly_revenue(spark, Tables(spark, root).order_master)
+
+
+def orphan_order_mobiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sql_kpis.orphan_order_mobiles(spark, t.order_master, t.customer_master)
+
+
+def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sql_kpis.customers_without_orders(spark, t.order_master, t.customer_master)
+
+
+# ---- analytics ----------------------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return analytics.monthly_revenue(Deliveries(spark, root).headers, tz)
+
+
+def monthly_active_customers(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return analytics.monthly_active_customers(Deliveries(spark, root).headers, tz)
+
+
+def monthly_revenue_by_region(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    d = Deliveries(spark, root)
+    return analytics.monthly_revenue_by_region(d.headers, d.first_customers, tz)
+
+
+def customer_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return analytics.customer_order_profile(d.headers, d.first_customers)
+
+
+def customer_first_order_cohorts(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return analytics.customer_first_order_cohorts(Deliveries(spark, root).headers, tz)
+
+
+def top_customers_by_region(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    d = Deliveries(spark, root)
+    return analytics.top_customers_by_region(d.headers, d.first_customers, k)
+
+
+def rolling_30d_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_30d_revenue_daily(Deliveries(spark, root).headers)
+
+
+def monthly_orders_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    trend = kpis.monthly_order_trends(Deliveries(spark, root).headers)
+    return analytics.monthly_orders_forecast(trend, horizon)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(Deliveries(spark, root).headers, tz)
+
+
+def approx_order_value_quantiles_by_month(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return approx.approx_order_value_quantiles_by_month(Deliveries(spark, root).headers, tz)
+
+
+def approx_top_spenders(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    return approx.approx_top_spenders(Deliveries(spark, root).headers, k)
+
+
+# ---- SKUs -----------------------------------------------------------------------------------
+
+
+def sku_units_by_month(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return skus.sku_units_by_month(Deliveries(spark, root).lines, tz)
+
+
+def top_skus(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return skus.top_skus(Deliveries(spark, root).lines, k)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return skus.basket_size_distribution(Deliveries(spark, root).lines)
+
+
+def sku_pair_cooccurrence(spark: SparkSession, root: str, min_orders: int = 2) -> DataFrame:
+    return skus.sku_pair_cooccurrence(Deliveries(spark, root).lines, min_orders)
+
+
+# ---- data quality -------------------------------------------------------------------------
+
+
+def order_header_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_header_conflicts(Deliveries(spark, root).lines)
+
+
+def replayed_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return quality.replayed_order_conflicts(d.lines, d.tables.order_master)
+
+
+def duplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_order_lines(Deliveries(spark, root).lines)
+
+
+# Lines delivered more than two days after the order was placed count as late.
+DEFAULT_LATE_HOURS = 48.0
+
+
+def late_order_lines(spark: SparkSession, root: str, min_delay_hours: float = DEFAULT_LATE_HOURS) -> DataFrame:
+    d = Deliveries(spark, root)
+    return quality.late_order_lines(d.lines, d.tables.delivery_files, min_delay_hours)
+
+
+def region_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return quality.region_spellings(Deliveries(spark, root).cleaned_customers)
+
+
+def masked_mobile_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.masked_mobile_collisions(Deliveries(spark, root).headers)
+
+
+def customer_region_drift(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return quality.customer_region_drift(d.customers, d.tables.customer_master)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    records = d.cleaned_customers.select("customer_id", "mobile_number").unionByName(
+        d.tables.customer_master.select("customer_id", "mobile_number")
+    )
+    return identity.customer_identity_clusters(spark, records)
