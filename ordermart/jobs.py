@@ -18,7 +18,10 @@ from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_m
 from ordermart.operators import analytics, approx, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
-from ordermart.plans import sql_kpis
+from ordermart.plans import ingest, sql_kpis
+from ordermart.plans import store as store_rules
+from ordermart.plans.store import Store
+from ordermart.session import scratch_dir
 from ordermart.sources import customers as customer_source
 from ordermart.sources import orders as order_source
 from ordermart.tables import Tables
@@ -290,3 +293,61 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
         d.tables.customer_master.select("customer_id", "mobile_number")
     )
     return identity.customer_identity_clusters(spark, records)
+
+
+# ---- loads into the stored tables --------------------------------------------------------
+
+
+def fresh_store(spark: SparkSession, root: str) -> tuple[Tables, Store]:
+    """A new store folder below the shared checkpoint folder, over the folder's stored
+    tables as they were before any load."""
+    t = Tables(spark, root)
+    return t, Store(spark, scratch_dir(spark, "store"), t.customer_master, t.order_master)
+
+
+def run_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    return ingest.load(spark, t, store)
+
+
+def ingest_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    ingest.load(spark, t, store)
+    return ingest.per_file(store.manifest())
+
+
+# Interruptions injected by the restart job: the second batch stops after writing its
+# customers, then the retried batch stops after writing its orders.
+RESTART_STOPS = [(1, "customers"), (0, "orders")]
+
+
+def ingest_resume_after_stop(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    n_files = t.delivery_files.count()
+    per_batch = max(1, -(-n_files // batches))
+    return ingest.load_until_done(spark, t, store, per_batch, RESTART_STOPS)
+
+
+def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    ingest.load(spark, t, store)
+    return store.appended_customers().select(*ingest.INSERTED_CUSTOMER_COLUMNS)
+
+
+def insert_new_orders(spark: SparkSession, root: str) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    ingest.load(spark, t, store)
+    return store.appended_orders().select(*ingest.INSERTED_ORDER_COLUMNS)
+
+
+def skipped_customer_rows(spark: SparkSession, root: str) -> DataFrame:
+    t, store = fresh_store(spark, root)
+    ingest.load(spark, t, store)
+    d = Deliveries(spark, root)
+    inserted = store.appended_customers().select(*ingest.INSERTED_CUSTOMER_COLUMNS)
+    return ingest.skipped_customer_rows(d.cleaned_customers, d.customers, inserted, t.customer_master)
+
+
+def conform_tables(spark: SparkSession, root: str) -> DataFrame:
+    _, store = fresh_store(spark, root)
+    return store_rules.conform_tables(store.customers(), store.orders())
