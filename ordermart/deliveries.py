@@ -15,6 +15,7 @@ from ordermart.functions.timestamps import DEFAULT_SOURCE_TZ
 from ordermart.operators.dedup import dedup_customers, first_arrival_headers, order_headers
 from ordermart.sources.customers import clean_customer_fields, read_customers, resolve_customer_columns
 from ordermart.sources.orders import read_order_lines
+from ordermart.session import checkpoint_dir
 from ordermart.tables import Tables
 
 
@@ -53,6 +54,15 @@ class Deliveries:
         """Cleaned records, first per mobile within each file."""
         return read_customers(self.tables.delivery_files, self.tables.customer_rows)
 
+    def materialize(self) -> "Deliveries":
+        """Checkpoint the parsed lines, headers and first customers to the shared folder,
+        for runs that read them several times (one parse, many KPIs and writes)."""
+        checkpoint_dir(self.spark)
+        self.__dict__["lines"] = self.lines.checkpoint()
+        self.__dict__["headers"] = self.headers.checkpoint()
+        self.__dict__["first_customers"] = self.first_customers.checkpoint()
+        return self
+
     @cached_property
     def first_customers(self) -> DataFrame:
         """First customer per mobile across all files."""

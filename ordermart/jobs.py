@@ -18,7 +18,7 @@ from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_m
 from ordermart.operators import analytics, approx, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
-from ordermart.plans import ingest, sql_kpis
+from ordermart.plans import ingest, report, sql_kpis
 from ordermart.plans import store as store_rules
 from ordermart.plans.store import Store
 from ordermart.session import scratch_dir
@@ -351,3 +351,52 @@ def skipped_customer_rows(spark: SparkSession, root: str) -> DataFrame:
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     _, store = fresh_store(spark, root)
     return store_rules.conform_tables(store.customers(), store.orders())
+
+
+# ---- whole runs and reports ---------------------------------------------------------------
+
+
+def kpi_summary(
+    spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, tz: str = DEFAULT_REPORT_TZ,
+    granularity: str = "header", window_days: int = 30, mask: bool = True,
+) -> DataFrame:
+    params = report.RunParams(now, tz, granularity, window_days, mask)
+    return report.kpi_summary(Deliveries(spark, root), params)
+
+
+def write_kpi_csv(spark: SparkSession, root: str, folder: str | None = None, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Write the four frame KPIs as CSV folders (a fresh folder below the shared
+    checkpoint folder unless one is given) and return the records read back."""
+    params = report.RunParams(now)
+    out = scratch_dir(spark, "kpi-csv") if folder is None else folder
+    d = Deliveries(spark, root).materialize()
+    paths = report.write_kpi_csv(report.frame_kpis(d, params), params, out)
+    return report.read_kpi_csv(spark, paths)
+
+
+def run_kpis_memory(
+    spark: SparkSession, root: str, folder: str | None = None, now: datetime = DEFAULT_NOW,
+    tz: str = DEFAULT_REPORT_TZ, granularity: str = "header", window_days: int = 30, mask: bool = True,
+) -> DataFrame:
+    """Whole frame-family run: parse both feeds once, write the four KPI CSV folders and
+    the run summary, and return every KPI row."""
+    params = report.RunParams(now, tz, granularity, window_days, mask)
+    out = scratch_dir(spark, "kpi-run") if folder is None else folder
+    d = Deliveries(spark, root).materialize()
+    results = report.frame_kpis(d, params)
+    if out and out.strip():
+        report.write_kpi_csv(results, params, out)
+        report.kpi_summary(d, params).write.mode("overwrite").parquet(f"{out.rstrip('/')}/summary")
+    return report.all_rows(results)
+
+
+def run_kpis_sql(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, limit: int = 10) -> DataFrame:
+    t = Tables(spark, root)
+    return report.all_rows(report.sql_kpis_ordered(spark, t.order_master, t.customer_master, now, limit))
+
+
+def kpi_family_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    frame = kpis.regional_revenue(d.headers, d.first_customers)
+    table = sql_kpis.sql_regional_revenue(spark, d.tables.order_master, d.tables.customer_master)
+    return report.kpi_family_reconciliation(frame, table)
