@@ -7,6 +7,7 @@ Jobs pin the parameters that the operators leave open (reporting zone, window, t
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_m
 from ordermart.operators import analytics, approx, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
-from ordermart.plans import ingest, report, sql_kpis
+from ordermart.plans import ingest, jdbc, report, sql_kpis
 from ordermart.plans import store as store_rules
 from ordermart.plans.store import Store
 from ordermart.session import scratch_dir
@@ -400,3 +401,16 @@ def kpi_family_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     frame = kpis.regional_revenue(d.headers, d.first_customers)
     table = sql_kpis.sql_regional_revenue(spark, d.tables.order_master, d.tables.customer_master)
     return report.kpi_family_reconciliation(frame, table)
+
+
+def jdbc_tables(spark: SparkSession, root: str, url: str | None = None, props: dict | None = None) -> DataFrame:
+    """Copy the stored tables over JDBC and report what the database holds.
+
+    Without a URL the copy goes to an embedded in-memory Derby database inside the
+    Spark JVM (no server); it is visible to that JVM only, so it suits local sessions.
+    """
+    t = Tables(spark, root)
+    if url is None:
+        url = f"jdbc:derby:memory:ordermart_{uuid.uuid4().hex[:12]};create=true"
+        props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(props or {})}
+    return jdbc.copy_and_read_back(spark, t.customer_master, t.order_master, url, props)
