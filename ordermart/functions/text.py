@@ -2,7 +2,8 @@
 
 "Whitespace" is every character Python's ``str.isspace`` accepts: Unicode White_Space
 (tab, newline, no-break space, ideographic space, ...) plus the ASCII separators
-U+001C..U+001F. Java's ``(?U)\\s`` covers the first set, the class adds the second.
+U+001C..U+001F. Stripping uses ``btrim`` and removal uses ``translate`` over that fixed
+set, which avoids a regular expression per value.
 """
 
 from __future__ import annotations
@@ -10,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = r"[\s\x{1C}-\x{1F}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
-_ANY_WS = rf"(?U){_WS}+"
+# Whitespace characters: tab, line feed, vertical tab, form feed, carriage return,
+# U+001C..U+001F, space, U+0085, no-break space, U+1680, U+2000..U+200A, U+2028, U+2029,
+# U+202F, U+205F, U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -21,7 +27,7 @@ def _col(c) -> Column:
 
 def strip_outer(c) -> Column:
     """Remove leading and trailing whitespace; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c) -> Column:
@@ -31,7 +37,7 @@ def clean_text(c) -> Column:
 
 def remove_all_whitespace(c) -> Column:
     """NULL becomes '' and every whitespace character is removed (customer mobiles)."""
-    return F.regexp_replace(F.coalesce(_col(c), F.lit("")), _ANY_WS, "")
+    return F.translate(F.coalesce(_col(c), F.lit("")), WHITESPACE, "")
 
 
 def order_mobile(c) -> Column:

@@ -14,8 +14,8 @@ this (it accepts ``2025`` or ``T09:15:32``), so fields are matched by pattern an
 assembled with ``try_make_timestamp``.
 
 The parse runs as three projections (strip, split into fields, assemble) so that each
-regular expression is evaluated once per value; Catalyst does not merge projections that
-would repeat an expensive expression.
+expensive expression is evaluated once per value; Catalyst does not merge projections
+that would repeat an expensive expression.
 """
 
 from __future__ import annotations
@@ -33,23 +33,48 @@ _ISO = (
     r"(Z|([+-])(\d{2}):?(\d{2}))?$"
 )
 _SPACED = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-# Both shapes are rewritten to the same '|'-separated field list:
-# year|month|day|hour|minute|second|fraction|zone|sign|offset hours|offset minutes
-_ISO_FIELDS = "$1|$2|$3|$4|$5|$6|$7|$8|$9|$10|$11"
-_SPACED_FIELDS = "$1|$2|$3|$4|$5|$6|||||"
 
 
 def timestamp_fields(stripped: Column) -> Column:
-    """Array of the eleven text fields, or NULL when the text has neither shape."""
+    """Array of eleven text fields, or NULL when the text has neither shape:
+    year, month, day, hour, minute, second, fraction, zone ('', 'Z' or the offset),
+    offset sign, offset hours, offset minutes.
+
+    Once the shape is checked, ISO fields sit at fixed positions and an offset is read
+    from the end of the text, so only the shape check uses a regular expression.
+    """
+    s = stripped
+    has_sec = F.substring(s, 17, 1) == ":"
+    has_frac = has_sec & (F.substring(s, 20, 1) == ".")
+    colon_offset = F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    plain_offset = F.substring(s, -5, 1).isin("+", "-")
+    zulu = F.endswith(s, F.lit("Z"))
+    zone = (
+        F.when(zulu, F.lit("Z"))
+        .when(colon_offset, F.substring(s, -6, 6))
+        .when(plain_offset, F.substring(s, -5, 5))
+        .otherwise(F.lit(""))
+    )
+    zone_len = F.length(zone)
+    # The fraction runs from position 21 to the start of the zone.
+    frac = F.when(has_frac, F.substring(s, F.lit(21), F.length(s) - zone_len - 20)).otherwise(F.lit(""))
+    iso = F.array(
+        F.substring(s, 1, 4),
+        F.substring(s, 6, 2),
+        F.substring(s, 9, 2),
+        F.substring(s, 12, 2),
+        F.substring(s, 15, 2),
+        F.when(has_sec, F.substring(s, 18, 2)).otherwise(F.lit("")),
+        frac,
+        zone,
+        F.when(colon_offset | plain_offset, F.substring(zone, 1, 1)).otherwise(F.lit("")),
+        F.when(colon_offset | plain_offset, F.substring(zone, 2, 2)).otherwise(F.lit("")),
+        F.when(colon_offset | plain_offset, F.substring(zone, -2, 2)).otherwise(F.lit("")),
+    )
+    spaced = F.concat(F.split(s, "[- :]"), F.array(*[F.lit("")] * 5))
     return (
-        F.when(
-            stripped.contains("T") & stripped.rlike(_ISO),
-            F.split(F.regexp_replace(stripped, _ISO, _ISO_FIELDS), r"\|"),
-        )
-        .when(
-            ~stripped.contains("T") & stripped.rlike(_SPACED),
-            F.split(F.regexp_replace(stripped, _SPACED, _SPACED_FIELDS), r"\|"),
-        )
+        F.when(stripped.contains("T") & stripped.rlike(_ISO), iso)
+        .when(~stripped.contains("T") & stripped.rlike(_SPACED), spaced)
     )
 
 

@@ -9,7 +9,10 @@ The folder holds one Parquet dataset per table:
 * ``customer_master`` and ``order_master``: the stored, typed tables that loads append to.
 
 Readers return lazy DataFrames; Catalyst prunes the columns each job uses down to the
-Parquet scan.
+Parquet scan. The two row tables are parsed with CPU-heavy expressions, so when a scan
+yields fewer splits than the cluster has cores (a small table in one large row group)
+its rows are spread round-robin first; a large table already has enough splits and is
+read as is.
 """
 
 from __future__ import annotations
@@ -37,13 +40,19 @@ class Tables:
     def delivery_files(self) -> DataFrame:
         return self.read("delivery_files")
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @property
     def customer_rows(self) -> DataFrame:
-        return self.read("customer_rows")
+        return self.spread(self.read("customer_rows"))
 
     @property
     def order_lines(self) -> DataFrame:
-        return self.read("order_lines")
+        return self.spread(self.read("order_lines"))
 
     @property
     def customer_master(self) -> DataFrame:
