@@ -82,38 +82,50 @@ def _num(fields: Column, i: int) -> Column:
     return F.nullif(F.get(fields, i), F.lit("")).try_cast("int")
 
 
-def instant_from_fields(fields: Column, source_tz: str = DEFAULT_SOURCE_TZ) -> tuple[Column, Column]:
-    """(UTC instant, has_offset) from ``timestamp_fields``; both NULL when invalid."""
-    year, month, day, hour, minute = (_num(fields, i) for i in range(5))
-    seconds = F.coalesce(_num(fields, 5), F.lit(0))
-    frac = F.get(fields, 6)
-    # Microseconds: the first six fraction digits, right-padded; later digits are dropped.
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"))
-    sec_dec = (seconds.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / F.lit(1000000)).cast("decimal(16,6)")
-    zone = F.get(fields, 7)
-    has_offset = zone != ""
-    sign = F.when(F.get(fields, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_seconds = F.when(zone == "Z", F.lit(0)).otherwise(sign * (_num(fields, 9) * 3600 + _num(fields, 10) * 60))
-
-    wall_as_utc = F.try_make_timestamp(year, month, day, hour, minute, sec_dec, F.lit("UTC"))
-    in_source = F.try_make_timestamp(year, month, day, hour, minute, sec_dec, F.lit(source_tz))
-    shifted = F.timestamp_micros(F.unix_micros(wall_as_utc) - off_seconds.cast("long") * F.lit(1000000))
-
-    valid = fields.isNotNull() & (seconds < 60) & (F.abs(F.coalesce(off_seconds, F.lit(0))) < 86400)
-    instant = F.when(valid & has_offset, shifted).when(valid & ~has_offset, in_source)
-    return instant, F.when(instant.isNotNull(), has_offset)
-
-
 def with_parsed_timestamp(
     df: DataFrame, raw: str, out: str = "order_date_time", offset_out: str | None = "has_offset",
     source_tz: str = DEFAULT_SOURCE_TZ,
 ) -> DataFrame:
-    """Add ``out`` (UTC instant, NULL on failure) and ``offset_out`` parsed from ``raw``."""
-    staged = df.withColumn("_ts_text", strip_outer(F.col(raw))).withColumn(
-        "_ts_fields", timestamp_fields(F.col("_ts_text"))
+    """Add ``out`` (UTC instant, NULL on failure) and ``offset_out`` parsed from ``raw``.
+
+    Stages: strip; split into text fields; integer fields and the offset in seconds; one
+    ``try_make_timestamp`` in the row's zone (UTC when the text carries an offset, else
+    ``source_tz``); then the offset and the microseconds are applied as integer
+    arithmetic. Each stage reads the previous one's columns, which keeps every generated
+    method small.
+    """
+    f = F.col("_ts_fields")
+    staged = df.withColumn("_ts_text", strip_outer(F.col(raw))).withColumn("_ts_fields", timestamp_fields(F.col("_ts_text")))
+    frac = F.get(f, 6)
+    zone = F.get(f, 7)
+    sign = F.when(F.get(f, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
+    staged = staged.withColumns(
+        {
+            "_ts_ok": f.isNotNull(),
+            "_ts_y": _num(f, 0),
+            "_ts_mo": _num(f, 1),
+            "_ts_d": _num(f, 2),
+            "_ts_h": _num(f, 3),
+            "_ts_mi": _num(f, 4),
+            "_ts_s": F.coalesce(_num(f, 5), F.lit(0)),
+            # Microseconds: the first six fraction digits, right-padded; later digits are dropped.
+            "_ts_us": F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int")),
+            "_ts_has_off": zone != "",
+            "_ts_off": F.when((zone == "Z") | (zone == ""), F.lit(0)).otherwise(
+                sign * (_num(f, 9) * 3600 + _num(f, 10) * 60)
+            ),
+        }
+    )
+    local = F.try_make_timestamp(
+        "_ts_y", "_ts_mo", "_ts_d", "_ts_h", "_ts_mi", F.col("_ts_s").cast("decimal(16,6)"),
+        F.when(F.col("_ts_has_off"), F.lit("UTC")).otherwise(F.lit(source_tz)),
+    )
+    valid = F.col("_ts_ok") & (F.col("_ts_s") < 60) & (F.abs(F.col("_ts_off")) < 86400)
+    staged = staged.withColumn("_ts_local", F.when(valid, local))
+    instant = F.timestamp_micros(
+        F.unix_micros("_ts_local") + F.col("_ts_us").cast("long") - F.col("_ts_off").cast("long") * F.lit(1000000)
     )
-    staged = staged.withColumn("_ts_instant", instant_from_fields(F.col("_ts_fields"), source_tz)[0])
-    cols = {out: F.col("_ts_instant")}
+    cols = {out: instant}
     if offset_out:
-        cols[offset_out] = F.when(F.col("_ts_instant").isNotNull(), F.get(F.col("_ts_fields"), 7) != "")
-    return staged.withColumns(cols).drop("_ts_text", "_ts_fields", "_ts_instant")
+        cols[offset_out] = F.when(F.col("_ts_local").isNotNull(), F.col("_ts_has_off"))
+    return staged.withColumns(cols).drop(*[c for c in staged.columns if c.startswith("_ts_")])

@@ -7,6 +7,7 @@ Jobs pin the parameters that the operators leave open (reporting zone, window, t
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -27,6 +28,8 @@ from ordermart.sources import customers as customer_source
 from ordermart.sources import orders as order_source
 from ordermart.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # The instant a run treats as "now" unless told otherwise: within the order history, so
 # the spend window is populated and some orders fall after it.
 DEFAULT_NOW = datetime(2025, 11, 7, tzinfo=timezone.utc)
@@ -39,9 +42,13 @@ def read_orders_xml(spark: SparkSession, root: str) -> DataFrame:
     return Deliveries(spark, root).lines
 
 
-def order_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+def order_line_rejects(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Write every failing order-line value to a quarantine table (a fresh folder below
+    the shared checkpoint folder unless one is given) and return the table."""
     t = Tables(spark, root)
-    return order_source.order_line_rejects(t.order_lines, t.delivery_files)
+    out = scratch_dir(spark, "quarantine") if quarantine is None else quarantine
+    order_source.order_line_rejects(t.order_lines, t.delivery_files).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def coerce_order_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +60,9 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_customer_columns(spark: SparkSession, root: str) -> DataFrame:
-    return Deliveries(spark, root).resolved_customers
+    d = Deliveries(spark, root)
+    customer_source.log_rejected_headers(d.tables.delivery_files)
+    return d.resolved_customers
 
 
 def customer_file_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +75,9 @@ def clean_customer_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_customers_csv(spark: SparkSession, root: str) -> DataFrame:
-    return Deliveries(spark, root).customers
+    d = Deliveries(spark, root)
+    customer_source.log_dedup_counts(d.tables.delivery_files, d.tables.customer_rows)
+    return d.customers
 
 
 def normalize_mobile(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +115,11 @@ def first_arrival_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Deliveries(spark, root).first_customers
+    d = Deliveries(spark, root)
+    counts = d.customers.agg(F.count(F.lit(1)).alias("before"), F.count_distinct("mobile_number").alias("after")).first()
+    if counts["before"] != counts["after"]:
+        log.info("customers deduplicated by mobile across files: %d -> %d", counts["before"], counts["after"])
+    return d.first_customers
 
 
 def orders_with_region_job(spark: SparkSession, root: str, how: str = "left") -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.months import DEFAULT_REPORT_TZ, months_between_ym, year_month
-from ordermart.operators.joins import orders_with_region
 
 
 def _with_ym(headers: DataFrame, tz: str) -> DataFrame:
@@ -95,13 +94,11 @@ def customer_first_order_cohorts(headers: DataFrame, tz: str = DEFAULT_REPORT_TZ
 
 def top_customers_by_region(headers: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` biggest spenders per region (NULL region included), ranked by spend then
-    mobile. The per-region limit runs on the map side too (``WindowGroupLimit``), so a
-    large region sends at most ``k`` rows per task through the shuffle."""
-    spend = (
-        orders_with_region(headers, customers, "left")
-        .groupBy("region", "mobile_number")
-        .agg(F.sum("total_amount").cast("double").alias("spend"))
-    )
+    mobile. Spend is summed per mobile before the region join (a mobile has one region),
+    and the per-region limit runs on the map side too (``WindowGroupLimit``), so a large
+    region sends at most ``k`` rows per task through the shuffle."""
+    per_mobile = headers.groupBy("mobile_number").agg(F.sum("total_amount").cast("double").alias("spend"))
+    spend = per_mobile.join(customers.select("mobile_number", "region"), "mobile_number", "left")
     w = Window.partitionBy("region").orderBy(F.desc("spend"), F.asc("mobile_number"))
     return (
         spend.withColumn("rank", F.row_number().over(w))
