@@ -133,7 +133,8 @@ def rolling_30d_revenue_daily(headers: DataFrame, window_days: int = 30) -> Data
 
 
 def _ym_of_index(idx):
-    return F.format_string("%04d-%02d", F.floor((idx - 1) / 12).cast("int") + 2000, ((idx - 1) % 12 + 1).cast("int"))
+    # Inverse of months_between_ym("2000-01", ym).
+    return F.format_string("%04d-%02d", (F.floor(idx / 12) + 2000).cast("int"), (idx % 12 + 1).cast("int"))
 
 
 def monthly_orders_forecast(
