@@ -78,12 +78,13 @@ def sku_pair_cooccurrence(
         .agg(F.count(F.lit(1)).alias("small_orders"))
     )
 
-    # Pairs seen only in large baskets: from pairs of large baskets sharing SKUs.
+    # Pairs seen only in large baskets. Nothing here gathers a large basket into one
+    # row: pairs come from joins on the basket (or basket pair) key.
     if min_orders <= 1:
+        a, b = large.alias("a"), large.alias("b")
         large_only = (
-            large.groupBy("order_id").agg(F.array_sort(F.collect_list("sku_id")).alias("skus"))
-            .select(F.explode("skus").alias("sku_a"), "skus")
-            .select("sku_a", F.explode(F.filter("skus", lambda x: x > F.col("sku_a"))).alias("sku_b"))
+            a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.sku_id") < F.col("b.sku_id")))
+            .select(F.col("a.sku_id").alias("sku_a"), F.col("b.sku_id").alias("sku_b"))
             .distinct()
         )
     else:
@@ -92,11 +93,13 @@ def sku_pair_cooccurrence(
             a.join(b, (F.col("a.sku_id") == F.col("b.sku_id")) & (F.col("a.order_id") < F.col("b.order_id")))
             .select(F.col("a.order_id").alias("o1"), F.col("b.order_id").alias("o2"), F.col("a.sku_id").alias("sku"))
         )
-        shared_sets = shared.groupBy("o1", "o2").agg(F.array_sort(F.collect_list("sku")).alias("skus"))
+        x, y = shared.alias("x"), shared.alias("y")
         large_only = (
-            shared_sets.where(F.size("skus") >= 2)
-            .select(F.explode("skus").alias("sku_a"), "skus")
-            .select("sku_a", F.explode(F.filter("skus", lambda x: x > F.col("sku_a"))).alias("sku_b"))
+            x.join(
+                y,
+                (F.col("x.o1") == F.col("y.o1")) & (F.col("x.o2") == F.col("y.o2")) & (F.col("x.sku") < F.col("y.sku")),
+            )
+            .select(F.col("x.sku").alias("sku_a"), F.col("y.sku").alias("sku_b"))
             .distinct()
         )
 
