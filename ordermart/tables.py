@@ -11,8 +11,9 @@ The folder holds one Parquet dataset per table:
 Readers return lazy DataFrames; Catalyst prunes the columns each job uses down to the
 Parquet scan. The two row tables are parsed with CPU-heavy expressions, so when a scan
 yields fewer splits than the cluster has cores (a small table in one large row group)
-its rows are spread round-robin first; a large table already has enough splits and is
-read as is.
+its rows are first spread by a hash of their unique ``(file_id, line_no)`` key (unlike a
+round-robin spread, this needs no sort to stay deterministic on retry); a large table
+already has enough splits and is read as is.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class Tables:
     def spread(self, df: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
+            return df.repartition(cores, "file_id", "line_no")
         return df
 
     @property
