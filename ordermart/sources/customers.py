@@ -129,3 +129,86 @@ def log_dedup_counts(delivery_files: DataFrame, customer_rows: DataFrame) -> Non
     counts = per_file_dedup_counts(delivery_files, customer_rows).where(F.col("before") != F.col("after"))
     for row in counts.toLocalIterator():
         log.info("customers file %s: deduplicated by mobile %d -> %d", row["file_id"], row["before"], row["after"])
+
+
+# ---- The same results in DuckDB SQL, used by the tests -----------------------------------
+# Whitespace as above (Python's str.isspace), as an RE2 character class.
+_DUCKDB_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _duckdb_first_alias(target: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif(list_position(names, '{a}'), 0)" for a in CUSTOMER_ALIASES[target]) + ")"
+
+
+def _duckdb_field(pos: str) -> str:
+    return "CASE " + pos + " " + " ".join(f"WHEN {i} THEN f{i}" for i in range(1, 7)) + " END"
+
+
+DUCKDB_CUSTOMER_STEPS = f"""
+WITH hdr AS (
+  SELECT file_id, file_name,
+         list_transform(string_split(header_line, ','),
+                        lambda x: lower(regexp_replace(x, '^{_DUCKDB_WS}+|{_DUCKDB_WS}+$', '', 'g'))) AS names
+  FROM delivery_files WHERE kind = 'customers'
+), pos AS (
+  SELECT file_id, file_name,
+         {_duckdb_first_alias("customer_id")} AS id_pos,
+         {_duckdb_first_alias("customer_name")} AS name_pos,
+         {_duckdb_first_alias("mobile_number")} AS mobile_pos,
+         {_duckdb_first_alias("region")} AS region_pos
+  FROM hdr
+), resolved AS (
+  SELECT r.file_id, r.line_no,
+         {_duckdb_field("p.id_pos")} AS customer_id,
+         {_duckdb_field("p.name_pos")} AS customer_name,
+         {_duckdb_field("p.mobile_pos")} AS mobile_number,
+         {_duckdb_field("p.region_pos")} AS region
+  FROM customer_rows r JOIN pos p ON p.file_id = r.file_id
+  WHERE p.id_pos IS NOT NULL AND p.name_pos IS NOT NULL AND p.mobile_pos IS NOT NULL
+), cleaned AS (
+  SELECT file_id, line_no,
+         regexp_replace(coalesce(customer_id, ''), '^{_DUCKDB_WS}+|{_DUCKDB_WS}+$', '', 'g') AS customer_id,
+         regexp_replace(coalesce(customer_name, ''), '^{_DUCKDB_WS}+|{_DUCKDB_WS}+$', '', 'g') AS customer_name,
+         regexp_replace(coalesce(mobile_number, ''), '{_DUCKDB_WS}+', '', 'g') AS mobile_number,
+         nullif(regexp_replace(coalesce(region, ''), '^{_DUCKDB_WS}+|{_DUCKDB_WS}+$', '', 'g'), '') AS region
+  FROM resolved
+), kept AS (
+  SELECT * FROM cleaned
+  QUALIFY row_number() OVER (PARTITION BY file_id, mobile_number ORDER BY line_no) = 1
+)
+"""
+
+DUCKDB_RESOLVE_CUSTOMER_COLUMNS = DUCKDB_CUSTOMER_STEPS + """
+SELECT file_id, line_no, customer_id, customer_name, mobile_number, region FROM resolved
+"""
+
+DUCKDB_CUSTOMER_FILE_REJECTS = DUCKDB_CUSTOMER_STEPS + """
+SELECT p.file_id, p.file_name,
+       concat_ws(',', CASE WHEN id_pos IS NULL THEN 'customer_id' END,
+                      CASE WHEN name_pos IS NULL THEN 'customer_name' END,
+                      CASE WHEN mobile_pos IS NULL THEN 'mobile_number' END) AS missing,
+       (SELECT count(*) FROM customer_rows r WHERE r.file_id = p.file_id) AS row_count
+FROM pos p
+WHERE id_pos IS NULL OR name_pos IS NULL OR mobile_pos IS NULL
+"""
+
+DUCKDB_CLEAN_CUSTOMER_FIELDS = DUCKDB_CUSTOMER_STEPS + "SELECT * FROM cleaned"
+
+DUCKDB_READ_CUSTOMERS_CSV = DUCKDB_CUSTOMER_STEPS + "SELECT * FROM kept"
+
+DUCKDB_DEDUP_CUSTOMERS = DUCKDB_CUSTOMER_STEPS + """
+SELECT mobile_number, customer_id, customer_name, region, file_id, line_no FROM kept
+QUALIFY row_number() OVER (PARTITION BY mobile_number ORDER BY file_id, line_no) = 1
+"""
+
+DUCKDB_REGION_SPELLINGS = DUCKDB_CUSTOMER_STEPS + """
+SELECT folded, spelling, rows, count(*) OVER (PARTITION BY folded) AS spellings
+FROM (SELECT lower(region) AS folded, region AS spelling, count(*) AS rows
+      FROM cleaned WHERE region IS NOT NULL GROUP BY 1, 2)
+"""
+
+DUCKDB_CUSTOMER_REGION_DRIFT = DUCKDB_CUSTOMER_STEPS + """
+SELECT k.file_id, k.line_no, k.mobile_number, m.region AS stored_region, k.region AS delivered_region
+FROM kept k JOIN customer_master m ON m.mobile_number = k.mobile_number
+WHERE m.region IS DISTINCT FROM k.region
+"""
