@@ -59,3 +59,7 @@ def mask_mobile(c) -> Column:
     """
     m = F.coalesce(_col(c), F.lit(""))
     return F.when(F.length(m) <= 4, m).otherwise(F.lpad(F.right(m, F.lit(4)), F.length(m), "X"))
+
+
+# The same whitespace set as an RE2 character class, for SQL run outside Spark (tests).
+DUCKDB_WHITESPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.months import DEFAULT_REPORT_TZ, months_between_ym, year_month
+from ordermart.sources.customers import DUCKDB_CUSTOMER_CTES
+from ordermart.sources.orders import DUCKDB_ORDER_CTES, DUCKDB_ORDER_STEPS
 
 
 def _with_ym(headers: DataFrame, tz: str) -> DataFrame:
@@ -189,3 +191,65 @@ def monthly_orders_forecast(
         )
     )
     return history.unionByName(future).orderBy("ym")
+
+
+# ---- The same results in DuckDB SQL (default parameters), used by the tests --------------
+_DUCKDB_BOTH = "WITH " + DUCKDB_ORDER_CTES + ", " + DUCKDB_CUSTOMER_CTES
+
+DUCKDB_MONTHLY_REVENUE = DUCKDB_ORDER_STEPS + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym, count(*) AS orders, CAST(sum(total_amount) AS DOUBLE) AS revenue,
+       CAST(sum(total_amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM headers GROUP BY 1
+"""
+
+DUCKDB_MONTHLY_ACTIVE_CUSTOMERS = DUCKDB_ORDER_STEPS + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym, count(DISTINCT mobile_number) AS customers FROM headers GROUP BY 1
+"""
+
+DUCKDB_MONTHLY_REVENUE_BY_REGION = _DUCKDB_BOTH + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', h.order_date_time)), '%Y-%m') AS ym, c.region, count(*) AS orders, CAST(sum(h.total_amount) AS DOUBLE) AS revenue
+FROM headers h LEFT JOIN first_customers c ON c.mobile_number = h.mobile_number
+GROUP BY 1, 2
+"""
+
+DUCKDB_CUSTOMER_ORDER_PROFILE = _DUCKDB_BOTH + """
+SELECT h.mobile_number, count(*) AS order_count, min(h.order_date_time) AS first_order_at,
+       max(h.order_date_time) AS last_order_at, CAST(sum(h.total_amount) AS DOUBLE) AS spend,
+       any_value(c.customer_id) AS customer_id, any_value(c.region) AS region
+FROM headers h LEFT JOIN first_customers c ON c.mobile_number = h.mobile_number
+GROUP BY h.mobile_number
+"""
+
+DUCKDB_CUSTOMER_FIRST_ORDER_COHORTS = DUCKDB_ORDER_STEPS + """
+, active AS (SELECT DISTINCT mobile_number, strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym FROM headers)
+, cohort AS (SELECT mobile_number, min(ym) AS cohort_ym FROM active GROUP BY 1)
+SELECT c.cohort_ym, a.ym AS active_ym,
+       CAST((CAST(substr(a.ym, 1, 4) AS INTEGER) * 12 + CAST(substr(a.ym, 6, 2) AS INTEGER))
+          - (CAST(substr(c.cohort_ym, 1, 4) AS INTEGER) * 12 + CAST(substr(c.cohort_ym, 6, 2) AS INTEGER)) AS INTEGER) AS months_since,
+       count(*) AS customers
+FROM active a JOIN cohort c USING (mobile_number)
+GROUP BY 1, 2, 3
+"""
+
+DUCKDB_TOP_CUSTOMERS_BY_REGION = _DUCKDB_BOTH + """
+, spend AS (
+  SELECT c.region, h.mobile_number, CAST(sum(h.total_amount) AS DOUBLE) AS spend
+  FROM headers h LEFT JOIN first_customers c ON c.mobile_number = h.mobile_number
+  GROUP BY 1, 2
+)
+SELECT region, CAST(rank AS INTEGER) AS rank, mobile_number, spend FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY spend DESC, mobile_number) AS rank FROM spend
+) WHERE rank <= 10
+"""
+
+DUCKDB_ROLLING_30D_REVENUE_DAILY = DUCKDB_ORDER_STEPS + """
+, days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(order_date_time AS DATE)), max(CAST(order_date_time AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM headers
+)
+SELECT d.day, coalesce(CAST(sum(h.total_amount) AS DOUBLE), 0.0) AS revenue_30d, count(h.order_id) AS orders_30d
+FROM days d LEFT JOIN headers h
+  ON h.order_date_time >= CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 30 DAY
+ AND h.order_date_time < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
+GROUP BY d.day
+"""

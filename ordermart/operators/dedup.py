@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.sources.orders import DUCKDB_ORDER_STEPS
+
 HEADER_COLUMNS = ("order_id", "mobile_number", "order_date_time", "total_amount")
 
 
@@ -44,3 +46,12 @@ def dedup_customers(customers: DataFrame) -> DataFrame:
     return keep_first(customers, ["mobile_number"], ["file_id", "line_no"]).select(
         "mobile_number", "customer_id", "customer_name", "region", "file_id", "line_no"
     )
+
+
+# ---- The same results in DuckDB SQL, used by the tests -----------------------------------
+DUCKDB_ORDER_HEADERS = DUCKDB_ORDER_STEPS + "SELECT * FROM headers"
+
+DUCKDB_FIRST_ARRIVAL_HEADERS = DUCKDB_ORDER_STEPS + """
+SELECT order_id, mobile_number, order_date_time, total_amount FROM lines
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_id, line_no) = 1
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.months import DEFAULT_REPORT_TZ, year_month
 from ordermart.functions.text import mask_mobile
+from ordermart.sources.customers import DUCKDB_CUSTOMER_CTES
+from ordermart.sources.orders import DUCKDB_ORDER_CTES, DUCKDB_ORDER_STEPS
 
 GRANULARITIES = ("header", "line")
 DEFAULT_WINDOW_DAYS = 30
@@ -90,3 +92,41 @@ def top_customers_window(
     )
     shown = mask_mobile("mobile_number") if mask else F.col("mobile_number")
     return spend.select(shown.alias("mobile_number"), "spend_window")
+
+
+# ---- The same results in DuckDB SQL (default parameters), used by the tests --------------
+_DUCKDB_BOTH = "WITH " + DUCKDB_ORDER_CTES + ", " + DUCKDB_CUSTOMER_CTES
+
+DUCKDB_REPEAT_CUSTOMERS = DUCKDB_ORDER_STEPS + """
+SELECT CASE WHEN length(mobile_number) <= 4 THEN mobile_number ELSE repeat('X', length(mobile_number) - 4) || right(mobile_number, 4) END AS mobile_number, count(*) AS order_count
+FROM headers GROUP BY mobile_number HAVING count(*) > 1
+"""
+
+DUCKDB_REPEAT_CUSTOMERS_BY_LINE = DUCKDB_ORDER_STEPS + """
+SELECT CASE WHEN length(mobile_number) <= 4 THEN mobile_number ELSE repeat('X', length(mobile_number) - 4) || right(mobile_number, 4) END AS mobile_number, count(*) AS order_count
+FROM lines GROUP BY mobile_number HAVING count(*) > 1
+"""
+
+DUCKDB_MONTHLY_ORDER_TRENDS = DUCKDB_ORDER_STEPS + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym, count(*) AS orders FROM headers GROUP BY 1
+"""
+
+DUCKDB_MONTHLY_ORDER_TRENDS_BY_LINE = DUCKDB_ORDER_STEPS + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym, count(*) AS orders FROM lines GROUP BY 1
+"""
+
+DUCKDB_REGIONAL_REVENUE = _DUCKDB_BOTH + """
+SELECT c.region, CAST(sum(h.total_amount) AS DOUBLE) AS revenue
+FROM headers h LEFT JOIN first_customers c ON c.mobile_number = h.mobile_number
+GROUP BY c.region
+"""
+
+DUCKDB_FILTER_RECENT_ORDERS = DUCKDB_ORDER_STEPS + """
+SELECT * FROM headers WHERE order_date_time >= TIMESTAMP '2025-11-07 00:00:00' - INTERVAL 30 DAY
+"""
+
+DUCKDB_TOP_CUSTOMERS_WINDOW = DUCKDB_ORDER_STEPS + """
+SELECT CASE WHEN length(mobile_number) <= 4 THEN mobile_number ELSE repeat('X', length(mobile_number) - 4) || right(mobile_number, 4) END AS mobile_number, CAST(sum(total_amount) AS DOUBLE) AS spend_window
+FROM headers WHERE order_date_time >= TIMESTAMP '2025-11-07 00:00:00' - INTERVAL 30 DAY
+GROUP BY mobile_number
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import mask_mobile
 from ordermart.operators.dedup import first_arrival_lines
+from ordermart.sources.orders import DUCKDB_ORDER_STEPS
 
 PARSED_FIELDS = ("order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
 
@@ -113,3 +114,43 @@ def customer_region_drift(customers: DataFrame, stored_customers: DataFrame) ->
         .where(~F.col("stored_region").eqNullSafe(F.col("delivered_region")))
         .select("file_id", "line_no", "mobile_number", "stored_region", "delivered_region")
     )
+
+
+# ---- The same results in DuckDB SQL (default parameters), used by the tests --------------
+DUCKDB_ORDER_HEADER_CONFLICTS = DUCKDB_ORDER_STEPS + """
+SELECT order_id, count(*) AS line_count, count(DISTINCT mobile_number) AS mobiles,
+       count(DISTINCT order_date_time) AS times, count(DISTINCT total_amount) AS totals
+FROM lines GROUP BY 1
+HAVING count(DISTINCT mobile_number) > 1 OR count(DISTINCT order_date_time) > 1 OR count(DISTINCT total_amount) > 1
+"""
+
+DUCKDB_DUPLICATE_ORDER_LINES = DUCKDB_ORDER_STEPS + """
+SELECT order_id, mobile_number, order_date_time, sku_id, sku_count, total_amount,
+       count(*) AS copies, count(DISTINCT file_id) AS files
+FROM lines GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(*) >= 2
+"""
+
+DUCKDB_MASKED_MOBILE_COLLISIONS = DUCKDB_ORDER_STEPS + """
+SELECT CASE WHEN length(mobile_number) <= 4 THEN mobile_number ELSE repeat('X', length(mobile_number) - 4) || right(mobile_number, 4) END AS masked, count(*) AS mobiles
+FROM (SELECT DISTINCT mobile_number FROM headers) GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUCKDB_LATE_ORDER_LINES = DUCKDB_ORDER_STEPS + """
+SELECT l.file_id, l.line_no, l.order_id, l.order_date_time, timezone('UTC', d.delivered_at) AS delivered_at,
+       CAST(epoch_us(timezone('UTC', d.delivered_at)) - epoch_us(l.order_date_time) AS DOUBLE) / 3600e6 AS delay_hours
+FROM lines l JOIN delivery_files d ON d.file_id = l.file_id
+WHERE CAST(epoch_us(timezone('UTC', d.delivered_at)) - epoch_us(l.order_date_time) AS DOUBLE) / 3600e6 > 48
+"""
+
+DUCKDB_REPLAYED_ORDER_CONFLICTS = DUCKDB_ORDER_STEPS + """
+, offered AS (
+  SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_id, line_no) = 1
+)
+SELECT o.order_id, o.file_id, m.mobile_number AS stored_mobile, o.mobile_number AS offered_mobile,
+       timezone('UTC', m.order_date_time) AS stored_time, o.order_date_time AS offered_time,
+       m.total_amount AS stored_total, o.total_amount AS offered_total
+FROM offered o JOIN order_master m ON m.order_id = o.order_id
+WHERE m.mobile_number IS DISTINCT FROM o.mobile_number
+   OR timezone('UTC', m.order_date_time) IS DISTINCT FROM o.order_date_time
+   OR m.total_amount IS DISTINCT FROM o.total_amount
+"""

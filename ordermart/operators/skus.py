@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.months import DEFAULT_REPORT_TZ, year_month
+from ordermart.sources.orders import DUCKDB_ORDER_STEPS
 
 # Baskets with more distinct SKUs than this are counted without expanding their pairs.
 SMALL_BASKET_MAX_SKUS = 64
@@ -121,3 +122,27 @@ def sku_pair_cooccurrence(
         )
     )
     return total.where(F.col("orders") >= min_orders)
+
+
+# ---- The same results in DuckDB SQL (default parameters), used by the tests --------------
+DUCKDB_SKU_UNITS_BY_MONTH = DUCKDB_ORDER_STEPS + """
+SELECT strftime(timezone('Asia/Kolkata', timezone('UTC', order_date_time)), '%Y-%m') AS ym, sku_id, sum(sku_count) AS units, count(*) AS lines FROM lines GROUP BY 1, 2
+"""
+
+DUCKDB_TOP_SKUS = DUCKDB_ORDER_STEPS + """
+SELECT CAST(row_number() OVER (ORDER BY units DESC, sku_id) AS INTEGER) AS rank, sku_id, units, lines, orders FROM (
+  SELECT sku_id, sum(sku_count) AS units, count(*) AS lines, count(DISTINCT order_id) AS orders FROM lines GROUP BY 1
+) QUALIFY rank <= 20
+"""
+
+DUCKDB_BASKET_SIZE_DISTRIBUTION = DUCKDB_ORDER_STEPS + """
+SELECT CAST(skus AS INTEGER) AS skus, count(*) AS orders
+FROM (SELECT order_id, count(DISTINCT sku_id) AS skus FROM lines GROUP BY 1) GROUP BY 1
+"""
+
+DUCKDB_SKU_PAIR_COOCCURRENCE = DUCKDB_ORDER_STEPS + """
+, members AS (SELECT DISTINCT order_id, sku_id FROM lines WHERE sku_id <> '')
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS orders
+FROM members a JOIN members b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.text import blank_to_null, clean_text, remove_all_whitespace, strip_outer
+from ordermart.functions.text import DUCKDB_WHITESPACE, blank_to_null, clean_text, remove_all_whitespace, strip_outer
 
 log = logging.getLogger(__name__)
 
@@ -132,8 +132,7 @@ def log_dedup_counts(delivery_files: DataFrame, customer_rows: DataFrame) -> Non
 
 
 # ---- The same results in DuckDB SQL, used by the tests -----------------------------------
-# Whitespace as above (Python's str.isspace), as an RE2 character class.
-_DUCKDB_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_DUCKDB_WS = DUCKDB_WHITESPACE
 
 
 def _duckdb_first_alias(target: str) -> str:
@@ -144,8 +143,9 @@ def _duckdb_field(pos: str) -> str:
     return "CASE " + pos + " " + " ".join(f"WHEN {i} THEN f{i}" for i in range(1, 7)) + " END"
 
 
-DUCKDB_CUSTOMER_STEPS = f"""
-WITH hdr AS (
+# Common table expressions (without the leading WITH) for resolved, cleaned and kept records.
+DUCKDB_CUSTOMER_CTES = f"""
+hdr AS (
   SELECT file_id, file_name,
          list_transform(string_split(header_line, ','),
                         lambda x: lower(regexp_replace(x, '^{_DUCKDB_WS}+|{_DUCKDB_WS}+$', '', 'g'))) AS names
@@ -175,8 +175,12 @@ WITH hdr AS (
 ), kept AS (
   SELECT * FROM cleaned
   QUALIFY row_number() OVER (PARTITION BY file_id, mobile_number ORDER BY line_no) = 1
+), first_customers AS (
+  SELECT * FROM kept
+  QUALIFY row_number() OVER (PARTITION BY mobile_number ORDER BY file_id, line_no) = 1
 )
 """
+DUCKDB_CUSTOMER_STEPS = "WITH " + DUCKDB_CUSTOMER_CTES
 
 DUCKDB_RESOLVE_CUSTOMER_COLUMNS = DUCKDB_CUSTOMER_STEPS + """
 SELECT file_id, line_no, customer_id, customer_name, mobile_number, region FROM resolved

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import AMOUNT_TYPE, parse_amount, parse_count
-from ordermart.functions.text import clean_text, order_mobile, strip_outer
+from ordermart.functions.text import DUCKDB_WHITESPACE, clean_text, order_mobile, strip_outer
 from ordermart.functions.timestamps import DEFAULT_SOURCE_TZ, with_parsed_timestamp
 
 RAW_COLUMNS = ("file_id", "line_no", "order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
@@ -139,3 +139,104 @@ def empty_parsed(spark) -> DataFrame:
         "file_id bigint, line_no int, order_id string, mobile_number string, order_date_time timestamp, "
         f"sku_id string, sku_count int, total_amount {AMOUNT_TYPE}",
     )
+
+
+# ---- The same results in DuckDB SQL, used by the tests -----------------------------------
+# Common table expressions (without the leading WITH): ``parsed`` (every line, NULL where a
+# value fails), ``rejected`` (files with a failing value), ``lines`` (accepted lines) and
+# ``headers`` (earliest line per order id). Times are naive UTC timestamps.
+_WS = DUCKDB_WHITESPACE
+
+
+def _strip(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+_DUCKDB_ISO = r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|([+-])(\d{2}):?(\d{2}))?"
+_DUCKDB_SPACED = r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})"
+_DUCKDB_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _pick(field: str) -> str:
+    return f"CASE WHEN is_iso THEN iso.{field} WHEN is_sp THEN sp.{field} END"
+
+
+DUCKDB_ORDER_CTES = f"""
+stripped AS (
+  SELECT file_id, line_no,
+         {_strip("coalesce(order_id, '')")} AS order_id,
+         {_strip("replace(coalesce(mobile_number, ''), ' ', '')")} AS mobile_number,
+         {_strip("coalesce(sku_id, '')")} AS sku_id,
+         order_date_time AS raw_order_date_time, sku_count AS raw_sku_count, total_amount AS raw_total_amount,
+         {_strip("order_date_time")} AS ts_text,
+         {_strip("sku_count")} AS count_text,
+         {_strip("total_amount")} AS amount_text
+  FROM order_lines
+), shaped AS (
+  SELECT *,
+         coalesce(contains(ts_text, 'T') AND regexp_full_match(ts_text, '{_DUCKDB_ISO}'), false) AS is_iso,
+         coalesce(NOT contains(ts_text, 'T') AND regexp_full_match(ts_text, '{_DUCKDB_SPACED}'), false) AS is_sp,
+         regexp_extract(ts_text, '^{_DUCKDB_ISO}$', ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z', 'sg', 'oh', 'om']) AS iso,
+         regexp_extract(ts_text, '^{_DUCKDB_SPACED}$', ['y', 'mo', 'd', 'h', 'mi', 's']) AS sp
+  FROM stripped
+), fielded AS (
+  SELECT *,
+         {_pick("y")} AS y, {_pick("mo")} AS mo, {_pick("d")} AS d, {_pick("h")} AS h, {_pick("mi")} AS mi,
+         coalesce(nullif({_pick("s")}, ''), '0') AS s,
+         CASE WHEN is_iso THEN iso.f ELSE '' END AS f,
+         CASE WHEN is_iso THEN iso.z ELSE '' END AS z,
+         CASE WHEN is_iso AND iso.z NOT IN ('', 'Z')
+              THEN (CASE WHEN iso.sg = '-' THEN -1 ELSE 1 END) * (TRY_CAST(iso.oh AS INTEGER) * 3600 + TRY_CAST(iso.om AS INTEGER) * 60)
+              ELSE 0 END AS off_s
+  FROM shaped
+), walled AS (
+  SELECT *,
+         CASE WHEN is_iso OR is_sp THEN try_strptime(y || '-' || mo || '-' || d || ' ' || h || ':' || mi || ':' || s, '%Y-%m-%d %H:%M:%S') END AS wall,
+         CASE WHEN f = '' THEN 0 ELSE TRY_CAST(rpad(substr(f, 1, 6), 6, '0') AS INTEGER) END AS us
+  FROM fielded
+), parsed AS (
+  SELECT file_id, line_no, order_id, mobile_number, sku_id, raw_order_date_time, raw_sku_count, raw_total_amount,
+         CASE WHEN wall IS NOT NULL AND abs(off_s) < 86400 THEN
+              CASE WHEN z <> '' THEN wall - to_seconds(off_s) + to_microseconds(us)
+                   ELSE timezone('UTC', timezone('Asia/Kolkata', wall)) + to_microseconds(us) END
+         END AS order_date_time,
+         CASE WHEN wall IS NOT NULL AND abs(off_s) < 86400 THEN z <> '' END AS has_offset,
+         CASE WHEN count_text IS NULL OR count_text = '' THEN 0
+              WHEN regexp_full_match(count_text, '[+-]?[0-9]+') THEN TRY_CAST(count_text AS INTEGER) END AS sku_count,
+         CASE WHEN amount_text IS NULL OR amount_text = '' THEN CAST(0 AS DECIMAL(12,2))
+              WHEN regexp_full_match(amount_text, '{_DUCKDB_DECIMAL}') THEN TRY_CAST(amount_text AS DECIMAL(12,2)) END AS total_amount
+  FROM walled
+), rejected AS (
+  SELECT DISTINCT file_id FROM parsed
+  WHERE order_date_time IS NULL OR sku_count IS NULL OR total_amount IS NULL
+), lines AS (
+  SELECT file_id, line_no, order_id, mobile_number, order_date_time, sku_id, sku_count, total_amount
+  FROM parsed WHERE file_id NOT IN (SELECT file_id FROM rejected)
+), headers AS (
+  SELECT order_id, mobile_number, order_date_time, total_amount FROM lines
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date_time, file_id, line_no) = 1
+)
+"""
+DUCKDB_ORDER_STEPS = "WITH " + DUCKDB_ORDER_CTES
+
+DUCKDB_READ_ORDERS_XML = DUCKDB_ORDER_STEPS + "SELECT * FROM lines"
+
+DUCKDB_COERCE_ORDER_FIELDS = DUCKDB_ORDER_STEPS + """
+SELECT file_id, line_no, order_id, sku_id, sku_count, total_amount,
+       sku_count IS NOT NULL AND total_amount IS NOT NULL AS ok
+FROM parsed
+"""
+
+DUCKDB_NORMALIZE_TIMESTAMPS = DUCKDB_ORDER_STEPS + """
+SELECT file_id, line_no, order_date_time, has_offset FROM parsed
+"""
+
+DUCKDB_ORDER_LINE_REJECTS = DUCKDB_ORDER_STEPS + """
+SELECT p.file_id, d.file_name, p.line_no, f.field, f.raw_value
+FROM parsed p
+CROSS JOIN LATERAL (VALUES ('order_date_time', p.raw_order_date_time, p.order_date_time IS NULL),
+                           ('sku_count', p.raw_sku_count, p.sku_count IS NULL),
+                           ('total_amount', p.raw_total_amount, p.total_amount IS NULL)) AS f(field, raw_value, failed)
+LEFT JOIN delivery_files d ON d.file_id = p.file_id
+WHERE f.failed
+"""
