@@ -22,6 +22,8 @@ from ordermart.functions.months import DEFAULT_REPORT_TZ
 from ordermart.functions.text import mask_mobile
 from ordermart.operators import kpis
 from ordermart.plans import sql_kpis
+from ordermart.sources.customers import DUCKDB_CUSTOMER_CTES
+from ordermart.sources.orders import DUCKDB_ORDER_CTES
 from ordermart.session import checkpoint_dir
 
 KPI_NAMES = ("repeat_customers", "monthly_order_trends", "regional_revenue", "top_customers")
@@ -265,3 +267,18 @@ def kpi_family_reconciliation(frame_revenue: DataFrame, table_revenue: DataFrame
         tv.alias("table_revenue"),
         (fv - tv).alias("difference"),
     )
+
+
+# The reconciliation in DuckDB SQL, used by the tests.
+DUCKDB_KPI_FAMILY_RECONCILIATION = "WITH " + DUCKDB_ORDER_CTES + ", " + DUCKDB_CUSTOMER_CTES + """
+, frame AS (
+  SELECT c.region, CAST(sum(h.total_amount) AS DOUBLE) AS revenue
+  FROM headers h LEFT JOIN first_customers c ON c.mobile_number = h.mobile_number GROUP BY c.region
+), stored AS (
+  SELECT c.region, CAST(sum(o.total_amount) AS DOUBLE) AS revenue
+  FROM order_master o JOIN customer_master c ON c.mobile_number = o.mobile_number GROUP BY c.region
+)
+SELECT coalesce(f.region, s.region) AS region, coalesce(f.revenue, 0.0) AS frame_revenue,
+       coalesce(s.revenue, 0.0) AS table_revenue, coalesce(f.revenue, 0.0) - coalesce(s.revenue, 0.0) AS difference
+FROM frame f FULL OUTER JOIN stored s ON f.region IS NOT DISTINCT FROM s.region
+"""
