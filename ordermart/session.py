@@ -8,7 +8,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,7 +23,7 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder is set.
+    When the session names none, a folder below the warehouse, which is shared too, is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,7 +31,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="ordermart-ckpt-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
