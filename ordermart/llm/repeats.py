@@ -116,6 +116,14 @@ def runs_of(rows: DataFrame, length: int, anchor: int) -> DataFrame:
     return rows.select("k1", "k2", "start", "body").mapInArrow(task, RUN)
 
 
+def sort_order(values: np.ndarray, most: int) -> np.ndarray:
+    """The order that sorts ``values``, none over ``most``; sorting packed integers is faster than ``argsort``."""
+    bits = len(values).bit_length()
+    if most.bit_length() + bits > 63:
+        return np.argsort(values)
+    return np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
+
+
 def suffix_order(symbols: np.ndarray, piece: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffix array, its inverse, and where neighbours differ within ``PACKED`` symbols.
 
@@ -127,7 +135,7 @@ def suffix_order(symbols: np.ndarray, piece: np.ndarray, ends: np.ndarray) -> tu
     key = np.zeros(n, np.int64)
     for i in range(PACKED):
         key = (key << 9) | np.where(np.arange(n) + i <= ends, padded[i : i + n], 0)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     key = key[order]
     told_apart = np.ones(n + 1, bool)
     told_apart[1:n] = (key[1:] != key[:-1]) | (key[1:] & 511 == 0)
@@ -145,7 +153,7 @@ def suffix_order(symbols: np.ndarray, piece: np.ndarray, ends: np.ndarray) -> tu
         inside = ahead <= ends[at]
         second = np.where(inside, pieces + rank[np.where(inside, ahead, 0)], piece[at])
         both = rank[at] * (n + pieces) + second
-        by = np.argsort(both, kind="stable")
+        by = sort_order(both, n * (n + pieces))
         at, both = at[by], both[by]
         order[open_] = at
         new = np.append(True, both[1:] != both[:-1])
@@ -177,7 +185,7 @@ def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
         owner = np.repeat(np.arange(len(many_left)), many_size)
         keep = before[inside] > 0
         to, group = back[inside[keep]], owner[keep] * 512 + before[inside[keep]]
-        by = np.argsort(to)
+        by = sort_order(to, n)
         to, group = to[by], group[by]
         turn = np.flatnonzero(group[1:] != group[:-1])
         lefts = to[np.append(0, turn + 1)] if len(to) else to
@@ -245,7 +253,7 @@ def cut_slices(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, most: int = MOST_SURROUNDINGS) -> DataFrame:
     """Starts of repeated windows as runs ``(k1, k2, start, windows)`` of ``texts (k1, k2, body)``."""
-    runs = runs_of(texts.withColumn("start", F.lit(0)), length, anchor)
+    runs = stored(runs_of(texts.withColumn("start", F.lit(0)), length, anchor), "runs")
     shared = (
         runs.groupBy("anchor")
         .agg(
