@@ -24,14 +24,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from ordermart.llm.common import encoded, read_table, record_batch
+from ordermart.llm.common import ranges, read_table, record_batch
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task keeps; beyond it, the task forgets them and starts afresh.
 KEPT_WORDS = 800_000
+WIDE_SPACE = re.compile(r"\s")
 NEVER = np.iinfo(np.int64).max
 
 
@@ -66,7 +68,7 @@ class WordCodec:
             self.inner[ord(letter)], self.last[ord(letter)] = i, ids[letter + self.suffix]
         #: The split of the vocabulary file, for lower-case words of printable ASCII.
         self.ascii_pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -111,10 +113,11 @@ class WordCodec:
 
     def pieces_of_all(self, words: list[str]) -> list[list[str]]:
         """``pieces`` of many words; those without special tokens or wide spaces are split in one go."""
-        joined = self.normalise(" ".join(words))
-        own = joined.split(" ")
-        if len(own) != len(words) or self.special_parts.search(joined):
+        joined = " ".join(words)
+        if any(map(WIDE_SPACE.search, words)) or self.special_parts.search(joined):
             return [self.pieces(w) for w in words]
+        joined = self.normalise(joined)
+        own = joined.split(" ")
         out: list[list[str]] = [[] for _ in words]
         ends = iter(np.cumsum([len(w) + 1 for w in own]).tolist())
         end, at = next(ends), 0
@@ -153,18 +156,26 @@ class WordCodec:
         for word, parts in zip(words, split):
             self.known[word] = done[parts[0]] if len(parts) == 1 else b"".join(map(done.__getitem__, parts))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the ends of each text's ids in it, after a first 0."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        split = [t.split() for t in texts]
-        self.learn(list(set().union(*split) - self.known.keys()))
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
-
-    def decode(self, ids: bytes) -> str:
+            self.known = {b"": b""}
+        known = self.known
+        self.learn([w for w in distinct if w not in known])
+        own = list(map(known.__getitem__, distinct))
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        pool = np.frombuffer(b"".join(own), "<u4")
+        number = words.indices.to_numpy()
+        taken = sizes[number]
+        ids = pool[ranges((np.cumsum(sizes) - sizes)[number], taken)]
+        return ids, np.append(0, np.cumsum(taken))[split.offsets.to_numpy()]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, with a space between them (the vocabulary has no decoder of its own)."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -182,8 +193,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, schema: str, row) -> DataFram
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(shared.value)
         for batch in batches:
-            all_ids = codec.encode(encoded(batch["text"]))
-            made = [r for doc_id, ids in zip(batch["doc_id"].to_pylist(), all_ids) for r in row(doc_id, ids, codec)]
+            ids, ends = codec.encode(batch["text"])
+            ends = ends.tolist()
+            made = [r for doc_id, a, b in zip(batch["doc_id"].to_pylist(), ends, ends[1:]) for r in row(doc_id, ids[a:b], codec)]
             yield record_batch(fields, *(zip(*made) if made else [[]] * len(fields)))
 
     return docs.select("doc_id", "text").mapInArrow(task, out)
@@ -192,9 +204,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, schema: str, row) -> DataFram
 def token_digests(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
     """Every document's number of tokens and digests of its ids and of its decoded text."""
 
-    def digests(doc_id, ids: bytes, codec: WordCodec) -> list[tuple]:
+    def digests(doc_id, ids: np.ndarray, codec: WordCodec) -> list[tuple]:
         decoded = codec.decode(ids).encode()
-        return [(doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())]
+        return [(doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())]
 
     docs = read_table(spark, folder, "documents")
     return encode_texts(docs, vocabulary_text(vocabulary_path), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digests)

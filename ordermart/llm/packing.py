@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,10 +111,10 @@ def place(pieces: DataFrame, room: int = SEQUENCE) -> DataFrame:
 def pack(docs: DataFrame, vocabulary: str, room: int = SEQUENCE) -> DataFrame:
     """The pieces of ``docs (doc_id, text)`` with their place in sequences of ``room`` tokens."""
 
-    def pieces(doc_id, ids: bytes, _: WordCodec) -> list[tuple]:
-        ids += END_ID.to_bytes(4, "little")
-        cut = [ids[a : a + 4 * room] for a in range(0, len(ids), 4 * room)]
-        return [(doc_id, i, i * room, len(p) // 4, zlib.crc32(p)) for i, p in enumerate(cut)]
+    def pieces(doc_id, ids: np.ndarray, _: WordCodec) -> list[tuple]:
+        ids = np.append(ids, np.uint32(END_ID))
+        cut = [ids[a : a + room] for a in range(0, len(ids), room)]
+        return [(doc_id, i, i * room, len(p), zlib.crc32(p)) for i, p in enumerate(cut)]
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     return place(stored(encode_texts(docs, vocabulary, schema, pieces), "pieces"), room)
