@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from tokenizers import Tokenizer
 from ordermart.llm.common import ranges, read_table, record_batch
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a task keeps; beyond it, the task forgets them and starts afresh.
-KEPT_WORDS = 800_000
+#: Words whose ids a task gathers; it then keeps them aside, takes over those it meets again,
+#: and forgets the rest when as many have gathered once more.
+KEPT_WORDS = 600_000
 WIDE_SPACE = re.compile(r"\s")
 NEVER = np.iinfo(np.int64).max
 
@@ -69,6 +71,7 @@ class WordCodec:
         #: The split of the vocabulary file, for lower-case words of printable ASCII.
         self.ascii_pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
@@ -129,21 +132,23 @@ class WordCodec:
 
     def learn(self, words: list[bytes]) -> None:
         """Work out and keep the ids of new words."""
-        plain = [w.isalpha() for w in words]  # of bytes: ASCII letters only
-        split = [[w.lower().decode()] if p else None for w, p in zip(words, plain)]
-        other = [i for i, p in enumerate(plain) if not p]
-        ascii_ = [i for i in other if words[i].isascii()]
-        for i in ascii_:
-            split[i] = self.pieces(words[i].decode())
-        wide = [i for i in other if split[i] is None]
+        plain = [w for w in words if w.isalpha()]  # of bytes: ASCII letters only, so one piece each
+        whole = b" ".join(plain).lower().decode().split()
+        split: dict[bytes, list[str]] = {}
+        wide = []
+        for word in words:
+            if not word.isalpha():
+                if word.isascii():
+                    split[word] = self.pieces(word.decode())
+                else:
+                    wide.append(word)
         for a in range(0, len(wide), 1000):
-            for i, parts in zip(wide[a : a + 1000], self.pieces_of_all([words[i].decode() for i in wide[a : a + 1000]])):
-                split[i] = parts
+            some = wide[a : a + 1000]
+            split.update(zip(some, self.pieces_of_all([w.decode() for w in some])))
         done: dict[str, bytes] = {t: np.uint32(i).tobytes() for t, i in self.special.items()}
-        by_length: dict[int, list[str]] = {}
-        for piece in {p for parts in split for p in parts} - done.keys():
-            by_length.setdefault(len(piece), []).append(piece)
-        for length, group in by_length.items():
+        pieces = set(whole).union(*split.values()) - done.keys()
+        for length, same in groupby(sorted(pieces, key=len), len):
+            group = list(same)
             step = max(1, 2_000_000 // length)
             for a in range(0, len(group), step):
                 some = group[a : a + step]
@@ -153,7 +158,8 @@ class WordCodec:
                 for rows, merged in self.merge(symbols):
                     raw, size = merged.astype("<u4").tobytes(), 4 * merged.shape[1]
                     done.update(zip(map(some.__getitem__, rows.tolist()), (raw[i : i + size] for i in range(0, len(raw), size))))
-        for word, parts in zip(words, split):
+        self.known.update(zip(plain, map(done.__getitem__, whole)))
+        for word, parts in split.items():
             self.known[word] = done[parts[0]] if len(parts) == 1 else b"".join(map(done.__getitem__, parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +168,11 @@ class WordCodec:
         words = split.values.dictionary_encode()
         distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_WORDS:
-            self.known = {b"": b""}
-        known = self.known
-        self.learn([w for w in distinct if w not in known])
+            self.known, self.older = {b"": b""}, self.known
+        known, older = self.known, self.older
+        new = [w for w in distinct if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        self.learn([w for w in new if w not in older])
         own = list(map(known.__getitem__, distinct))
         sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
         pool = np.frombuffer(b"".join(own), "<u4")
