@@ -75,3 +75,26 @@ def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Itera
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each key as one table, from batches in which equal keys are neighbours."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch[k].to_numpy(zero_copy_only=False) for k in keys]
+        turn = np.zeros(batch.num_rows - 1, bool)
+        for c in columns:
+            turn |= c[1:] != c[:-1]
+        if waiting and any(waiting[-1][k][-1] != batch[k][0] for k in keys):
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        cuts = [0, *(np.flatnonzero(turn) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if a:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(a, b - a))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
