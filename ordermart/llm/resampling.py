@@ -7,8 +7,8 @@ Gumbel noise. The number sampled, ``k``, is counted over all documents: those wh
 passes the point that best tells good from poor labelled documents.
 
 N-grams are runs of four bytes, and pairs of neighbouring words as either fresh or repeated.
-Both models are counted over whole texts of all documents (the target over all labelled as
-good). Noise depends on the document's id and text, so a repeated task draws it again.
+The model of all text is counted over all documents, the target over a bounded sample of
+those labelled good. Noise depends on the document's id and text, so a repeated task draws it again.
 
 Defined cases: a null or very short text has weight 0; without good labels all weights
 are 0; equal rows share weight and noise; with an empty table nothing is sampled.
@@ -29,8 +29,8 @@ from ordermart.llm.shingles import word_hashes
 BUCKETS = 1 << 16
 #: Added to every bucket's count.
 SMOOTHING = 1.0
-#: Labelled documents that place the cut, half of each label.
-CUT_DOCUMENTS = 10_000
+#: Labelled documents that the target model and the cut are taken from, at most half of each label.
+LABELLED_DOCUMENTS = 20_000
 #: Candidates among which the last sampled document is found by sorting.
 SORTED_ROWS = 10_000
 
@@ -72,16 +72,17 @@ def gram_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def weighted(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """``docs (doc_id, k1, k2, text, quality)`` with a log importance ``weight`` instead of the text."""
+def weighted(docs: DataFrame, ratios: np.ndarray, *carried: str) -> DataFrame:
+    """The ``carried`` columns of ``docs`` with the log importance ``weight`` of each text."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 4 << 20):
             bucket, owner = grams(batch["text"])
             weight = np.bincount(owner, weights=ratios[bucket], minlength=batch.num_rows)
-            yield pa.record_batch([*(batch[c] for c in ("doc_id", "k1", "k2", "quality")), pa.array(weight)], names=["doc_id", "k1", "k2", "quality", "weight"])
+            yield pa.record_batch([*(batch[c] for c in carried), pa.array(weight)], names=[*carried, "weight"])
 
-    return docs.mapInArrow(task, "doc_id long, k1 long, k2 long, quality int, weight double")
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in carried)
+    return docs.select(*carried, "text").mapInArrow(task, f"{kinds}, weight double")
 
 
 def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -115,41 +116,48 @@ def kth_largest(scores: DataFrame, k: int) -> float:
     return low
 
 
-def sampled(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
-    """Of each document: ``doc_id, k1, k2``, its log importance ``weight``, ``score`` with noise, and ``kept``.
+def noisy(weights: DataFrame) -> DataFrame:
+    """``weights`` with a ``score``: the weight and Gumbel noise drawn by the keys ``k1, k2``."""
+    even = (F.pmod(F.xxhash64("k1", "k2"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    return weights.withColumn("score", F.col("weight") - F.log(-F.log(even)))
+
 
-    ``labelled`` holds the documents that ``labels (doc_id, quality)`` speak of.
+def fit(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Log ratios of the two models per bucket, and the weight from which documents count towards ``k``.
+
+    ``docs`` is the text to select from; ``labelled`` holds the documents that
+    ``labels (doc_id, quality)`` speak of.
     """
     quality = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    known = labelled.select("doc_id", "text").join(quality, "doc_id")
-    raw = gram_counts(docs.select("text", F.lit(False).alias("good")))[0]
-    target = gram_counts(known.select("text", (F.col("quality") == 1).alias("good")))[1]
-    if target.any():
-        raw, target = raw + SMOOTHING, target + SMOOTHING
-        ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
-    else:
-        ratios = np.zeros(BUCKETS)
     by = F.xxhash64("doc_id", F.lit(3))
-    few = [quality.where(F.col("quality") == q).orderBy(by).limit(CUT_DOCUMENTS // 2) for q in (0, 1)]
-    some = labelled.select("doc_id", "text").join(F.broadcast(few[0].unionByName(few[1])), "doc_id")
-    pairs = weighted(some.select("doc_id", *text_key(), "text", "quality"), ratios).select("weight", "quality").toPandas()
-    cut = best_cut(pairs["weight"].to_numpy(), pairs["quality"].to_numpy() == 1)
-
-    every = weighted(docs.select("doc_id", *text_key(), "text", F.lit(None).cast("int").alias("quality")), ratios).drop("quality")
-    even = (F.pmod(F.xxhash64("k1", "k2"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    scores = stored(every.withColumn("score", F.col("weight") - F.log(-F.log(even))), "weights")
+    few = [quality.where(F.col("quality") == q).orderBy(by).limit(LABELLED_DOCUMENTS // 2) for q in (0, 1)]
+    known = labelled.select("doc_id", "text").join(F.broadcast(few[0].unionByName(few[1])), "doc_id")
+    target = gram_counts(known.select("text", (F.col("quality") == 1).alias("good")))[1]
+    if not target.any():
+        return np.zeros(BUCKETS), -np.inf
+    raw, target = gram_counts(docs.select("text", F.lit(False).alias("good")))[0] + SMOOTHING, target + SMOOTHING
+    ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
+    pairs = weighted(known, ratios, "quality").toPandas()
+    return ratios, best_cut(pairs["weight"].to_numpy(), pairs["quality"].to_numpy() == 1)
+
+
+def sampled(docs: DataFrame, labelled: DataFrame, labels: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns of ``docs`` with each document's ``weight``, ``score`` with noise, and ``kept``."""
+    ratios, cut = fit(docs, labelled, labels)
+    keyed = docs.withColumns(dict(zip(("k1", "k2"), text_key())))
+    scores = stored(noisy(weighted(keyed, ratios, "k1", "k2")).select("weight", "score"), "weights")
     k = scores.where(F.col("weight") >= F.lit(cut)).count()
     last = kth_largest(scores, k) if k else np.inf
-    return scores.withColumn("kept", F.col("score") >= F.lit(float(last)))
+    return noisy(weighted(keyed, ratios, *carried, "k1", "k2")).drop("k1", "k2").withColumn("kept", F.col("score") >= F.lit(float(last)))
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether it is sampled."""
-    docs = read_table(spark, folder, "documents")
-    return sampled(docs, docs, read_table(spark, folder, "labels")).select("doc_id", "weight", "score", "kept")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return sampled(docs, docs, read_table(spark, folder, "labels"), "doc_id")
 
 
 def resampled(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``docs`` that are sampled, as they are."""
-    gone = sampled(docs, labelled, labels).where("not kept").select("k1", "k2").distinct()
-    return docs.select(F.struct("*").alias("row"), *text_key()).join(gone, ["k1", "k2"], "left_anti").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    return sampled(rows, labelled, labels, "row").where("kept").select("row.*")
