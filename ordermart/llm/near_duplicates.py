@@ -126,7 +126,9 @@ def links_between(docs: DataFrame, sets: DataFrame, width: int, similarity: floa
         .withColumnRenamed("node", "set_id"),
         "members",
     )
-    texts = stored(docs.select(*text_key(), "text").join(members, ["k1", "k2"]).drop("k1", "k2").dropDuplicates(["set_id"]), "member-texts")
+    # Members grow with the documents, so they are merged, not broadcast, at every size.
+    found = docs.select(*text_key(), "text").join(members.hint("merge"), ["k1", "k2"])
+    texts = stored(found.drop("k1", "k2").dropDuplicates(["set_id"]), "member-texts")
 
     shuffled = F.pmod(F.xxhash64("set_id"), F.lit(1 << 30))
     own_part = F.pmod(shuffled, F.col("parts"))
