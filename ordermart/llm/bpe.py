@@ -34,7 +34,7 @@ from ordermart.llm.common import ranges, read_table, record_batch
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task gathers; it then keeps them aside, takes over those it meets again,
 #: and forgets the rest when as many have gathered once more.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 WIDE_SPACE = re.compile(r"\s")
 NEVER = np.iinfo(np.int64).max
 
