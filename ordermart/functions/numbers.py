@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# An exponent of four digits or more: nothing is left of the amount, or it cannot fit.
+_HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3,}$"
+_NOTHING = r"^[+-]?[0.]+[eE]|[eE]-"
+
 AMOUNT_TYPE = "decimal(12,2)"
 
 
@@ -33,6 +37,7 @@ def parse_amount(s: Column) -> Column:
     """
     return (
         F.when(s.isNull() | (s == ""), F.lit(0).cast(AMOUNT_TYPE))
+        .when(s.rlike(_DECIMAL) & s.rlike(_HUGE_EXPONENT), F.when(s.rlike(_NOTHING), F.lit(0).cast(AMOUNT_TYPE)))
         .when(s.rlike(_DECIMAL), s.try_cast(AMOUNT_TYPE))
         .otherwise(F.lit(None).cast(AMOUNT_TYPE))
     )

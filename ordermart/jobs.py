@@ -380,10 +380,13 @@ def kpi_summary(
     return report.kpi_summary(Deliveries(spark, root), params)
 
 
-def write_kpi_csv(spark: SparkSession, root: str, folder: str | None = None, now: datetime = DEFAULT_NOW) -> DataFrame:
+def write_kpi_csv(
+    spark: SparkSession, root: str, folder: str | None = None, now: datetime = DEFAULT_NOW,
+    tz: str = DEFAULT_REPORT_TZ, granularity: str = "header", window_days: int = 30, mask: bool = True,
+) -> DataFrame:
     """Write the four frame KPIs as CSV folders (a fresh folder below the shared
     checkpoint folder unless one is given) and return the records read back."""
-    params = report.RunParams(now)
+    params = report.RunParams(now, tz, granularity, window_days, mask)
     out = scratch_dir(spark, "kpi-csv") if folder is None else folder
     d = Deliveries(spark, root).materialize()
     paths = report.write_kpi_csv(report.frame_kpis(d, params), params, out)

@@ -25,7 +25,6 @@ CUSTOMER_ALIASES: dict[str, tuple[str, ...]] = {
     "region": ("region", "state", "zone", "area"),
 }
 REQUIRED = ("customer_id", "customer_name", "mobile_number")
-FIELD_COLUMNS = tuple(f"f{i}" for i in range(1, 7))
 CUSTOMER_COLUMNS = ("file_id", "line_no", "customer_id", "customer_name", "mobile_number", "region")
 
 
@@ -70,11 +69,9 @@ def log_rejected_headers(delivery_files: DataFrame) -> None:
         log.warning("customers file %s rejected: no column for %s", row["file_name"], tried)
 
 
-def _field_at(pos: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for i, name in reversed(list(enumerate(FIELD_COLUMNS, start=1))):
-        expr = F.when(pos == i, F.col(name)).otherwise(expr)
-    return expr
+def _field_at(fields: list[str], pos: Column) -> Column:
+    """The value of the ``pos``-th of the columns ``fields``, NULL beyond the last."""
+    return F.get(F.array(*fields), pos - 1)
 
 
 def resolve_customer_columns(delivery_files: DataFrame, customer_rows: DataFrame) -> DataFrame:
@@ -83,10 +80,11 @@ def resolve_customer_columns(delivery_files: DataFrame, customer_rows: DataFrame
     accepted = header_positions(delivery_files).where(F.col("accepted")).select(
         "file_id", *[f"{t}_pos" for t in CUSTOMER_ALIASES]
     )
+    fields = [f"f{i}" for i in range(1, len(customer_rows.columns) + 1) if f"f{i}" in customer_rows.columns]
     return customer_rows.join(accepted, "file_id").select(
         F.col("file_id").cast("bigint").alias("file_id"),
         F.col("line_no").cast("int").alias("line_no"),
-        *[_field_at(F.col(f"{t}_pos")).alias(t) for t in CUSTOMER_ALIASES],
+        *[_field_at(fields, F.col(f"{t}_pos")).alias(t) for t in CUSTOMER_ALIASES],
     )
 
 

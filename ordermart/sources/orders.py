@@ -6,8 +6,8 @@ unit of acceptance: one unparseable value anywhere in it rejects the whole file,
 a half-loaded delivery never reaches the stored tables or the KPIs.
 
 Validation is set-based: the failing lines are reduced to the (small) set of rejected
-file ids, which the lines are anti-joined against. Adaptive execution broadcasts that set
-at run time when it is small and falls back to a shuffle join when it is not.
+file ids, which the lines are anti-joined against. That set is written first, so the join
+broadcasts it when it is small and falls back to a shuffle join when it is not.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import AMOUNT_TYPE, parse_amount, parse_count
 from ordermart.functions.text import DUCKDB_WHITESPACE, clean_text, order_mobile, strip_outer
 from ordermart.functions.timestamps import DEFAULT_SOURCE_TZ, with_parsed_timestamp
+from ordermart.session import scratch_dir
 
 RAW_COLUMNS = ("file_id", "line_no", "order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
 PARSED_COLUMNS = ("file_id", "line_no", "order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
@@ -75,9 +76,15 @@ def rejected_order_files(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -
 
 
 def read_order_lines(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
-    """Typed lines of accepted files only; a file with any failing line gives nothing."""
+    """Typed lines of accepted files only; a file with any failing line gives nothing.
+
+    The rejected files are few and are written out first: their size is then known when the
+    join is planned, and the lines are not shuffled for it.
+    """
     parsed = parse_lines(lines, source_tz)
-    rejected = rejected_order_files(lines, source_tz)
+    path = scratch_dir(lines.sparkSession, "rejected-files")
+    rejected_order_files(lines, source_tz).write.parquet(path)
+    rejected = lines.sparkSession.read.schema("file_id bigint").parquet(path)
     return parsed.join(rejected, "file_id", "left_anti").select(*PARSED_COLUMNS)
 
 

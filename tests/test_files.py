@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
 from ordermart import jobs
+from ordermart.functions.numbers import parse_amount
+from ordermart.sources.customers import read_customers
 from ordermart.sources.files import read_customer_csv_files, read_order_xml_files, write_tables
+from ordermart.sources.orders import read_order_lines
 from tests.conftest import CUSTOMER_MASTER, ORDER_MASTER
 
 CSV = """customer_id,customer_name,mobile_number,region
@@ -55,3 +63,41 @@ def test_files_to_kpis(spark, scratch):
     assert [tuple(r) for r in jobs.repeat_customers(spark, folder).collect()] == [("XXXXXX6781", 2)]
     counts = {r["kind"]: (r["files_loaded"], r["offered"], r["inserted"]) for r in jobs.run_ingest(spark, folder).collect()}
     assert counts == {"customers": (1, 5, 5), "orders": (2, 10, 3)}
+
+
+def test_wide_customer_files_keep_every_record(spark, scratch):
+    """Made up for the test: eight columns, with the mobile and the region last."""
+    with open(f"{scratch}/wide.csv", "w", encoding="utf-8") as f:
+        f.write("customer_id,customer_name,email,city,pin,notes,mobile_number,region\n")
+        f.write("C1,Asha,a@example.org,Pune,1,,9123456781,West\nC2,Bilal,b@example.org,Goa,2,\"x, y\",9123456782,North\n")
+    files, rows = read_customer_csv_files(spark, [f"{scratch}/wide.csv"])
+    got = sorted((r.customer_id, r.mobile_number, r.region) for r in read_customers(files, rows).collect())
+    assert got == [("C1", "9123456781", "West"), ("C2", "9123456782", "North")]
+
+
+def test_folders_may_share_a_file_name(spark, scratch):
+    paths = []
+    for day in ("d 1", "d2"):
+        os.mkdir(f"{scratch}/{day}")
+        paths.append(f"{scratch}/{day}/orders.xml")
+        with open(paths[-1], "w", encoding="utf-8") as f:
+            f.write("<orders>" + order(f"ORD-{day[-1]}", "9123456781", "2025-10-12T09:15:32", "SKU-1", 1, 10) + "</orders>")
+    files, lines = read_order_xml_files(spark, paths)
+    assert sorted((r.file_id, r.order_id) for r in lines.collect()) == [(1, "ORD-1"), (2, "ORD-2")]
+    assert files.count() == 2
+
+
+def test_rejecting_files_does_not_shuffle_the_lines(spark, scratch):
+    lines = spark.range(100).selectExpr(
+        "id % 5 as file_id", "cast(id as int) line_no", "string(id) order_id", "'9' mobile_number",
+        "'2025-10-12T09:15:32' order_date_time", "'S' sku_id", "'1' sku_count", "if(id = 7, 'n/a', '1.5') total_amount",
+    )
+    accepted = read_order_lines(lines)
+    assert accepted.count() == 80
+    assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_huge_exponents_end_quickly(spark):
+    values = [("1e-10000000",), ("1e10000000",), ("0e99999",), ("7e3",)]
+    got = [r[0] for r in spark.createDataFrame(values, "s string").select(parse_amount(F.col("s"))).collect()]
+    assert got == [Decimal(0), None, Decimal(0), Decimal(7000)]
