@@ -100,6 +100,8 @@ def train(rows: list, frequencies: np.ndarray, documents: int) -> Model:
         if r.buckets:
             at, counts = np.array(r.buckets), np.array(r.counts, float)
             examples.append((at, 100 * counts / counts.sum() * rarity[at], languages.index(r.lang)))
+    if not examples:
+        return Model([], np.zeros((BUCKETS, 0), np.float32), 1.0)
     kept_out, learned = examples[: len(examples) // 5], examples[len(examples) // 5 :]
     shape = (BUCKETS, len(languages))
     z, squares, weights = np.zeros(shape), np.zeros(shape), np.zeros(shape)
@@ -118,7 +120,7 @@ def train(rows: list, frequencies: np.ndarray, documents: int) -> Model:
     truth = np.array([label for *_, label in kept_out], int)
     options = np.geomspace(0.1, 20, 60)
     loss = [-np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).sum() for t in options]
-    return Model(languages, (weights * rarity[:, None]).astype(np.float32), float(options[int(np.argmin(loss))]) if len(truth) else 1.0)
+    return Model(languages, (weights * rarity[:, None]).astype(np.float32), float(options[int(np.argmin(loss))]))
 
 
 def identified(docs: DataFrame, model: Model, *carried: str) -> DataFrame:
