@@ -345,23 +345,22 @@ def ingest_resume_after_stop(spark: SparkSession, root: str, batches: int = 4) -
 
 
 def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    t, store = fresh_store(spark, root)
-    ingest.load(spark, t, store)
+    t = Tables(spark, root)
+    store = Store(spark, scratch_dir(spark, "store"), base_customers=t.customer_master)
+    ingest.load(spark, t, store, kinds=("customers",))
     return store.appended_customers().select(*ingest.INSERTED_CUSTOMER_COLUMNS)
 
 
 def insert_new_orders(spark: SparkSession, root: str) -> DataFrame:
-    t, store = fresh_store(spark, root)
-    ingest.load(spark, t, store)
+    t = Tables(spark, root)
+    store = Store(spark, scratch_dir(spark, "store"), base_orders=t.order_master)
+    ingest.load(spark, t, store, kinds=("orders",))
     return store.appended_orders().select(*ingest.INSERTED_ORDER_COLUMNS)
 
 
 def skipped_customer_rows(spark: SparkSession, root: str) -> DataFrame:
-    t, store = fresh_store(spark, root)
-    ingest.load(spark, t, store)
     d = Deliveries(spark, root)
-    inserted = store.appended_customers().select(*ingest.INSERTED_CUSTOMER_COLUMNS)
-    return ingest.skipped_customer_rows(d.cleaned_customers, d.customers, inserted, t.customer_master)
+    return ingest.skipped_customer_rows(d.cleaned_customers, d.customers, insert_new_customers(spark, root), d.tables.customer_master)
 
 
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:

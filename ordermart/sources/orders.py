@@ -20,7 +20,6 @@ from ordermart.functions.text import DUCKDB_WHITESPACE, clean_text, order_mobile
 from ordermart.functions.timestamps import DEFAULT_SOURCE_TZ, with_parsed_timestamp
 from ordermart.session import scratch_dir
 
-RAW_COLUMNS = ("file_id", "line_no", "order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
 PARSED_COLUMNS = ("file_id", "line_no", "order_id", "mobile_number", "order_date_time", "sku_id", "sku_count", "total_amount")
 CHECKED_FIELDS = ("order_date_time", "sku_count", "total_amount")
 
@@ -64,28 +63,28 @@ def _all_ok() -> F.Column:
     return F.col("order_date_time_ok") & F.col("sku_count_ok") & F.col("total_amount_ok")
 
 
-def rejected_order_files(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
-    """Distinct ``file_id`` of every orders file holding at least one unparseable value.
+def order_file_status(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """``(file_id, accepted, n_lines)`` of every orders file; one unparseable value rejects its file.
 
-    Computed as a per-file ``bool_and`` aggregate (partial aggregation, one row per file
-    leaves each map task) rather than a filter, so the predicate cannot be pushed below
-    the parse and inline it.
+    One row per file leaves each map task. The result is written out: its small size is then
+    known when it is joined, and the lines are not shuffled for it.
     """
-    per_file = parse_lines(lines, source_tz).groupBy("file_id").agg(F.bool_and(_all_ok()).alias("_file_ok"))
-    return per_file.where(~F.col("_file_ok")).select("file_id")
+    spark = lines.sparkSession
+    path = scratch_dir(spark, "order-files")
+    per_file = parse_lines(lines, source_tz).groupBy("file_id")
+    per_file.agg(F.bool_and(_all_ok()).alias("accepted"), F.count(F.lit(1)).alias("n_lines")).write.parquet(path)
+    return spark.read.schema("file_id bigint, accepted boolean, n_lines bigint").parquet(path)
 
 
-def read_order_lines(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
-    """Typed lines of accepted files only; a file with any failing line gives nothing.
+def accepted_order_lines(lines: DataFrame, status: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """Typed lines of the files that ``status`` does not reject."""
+    rejected = status.where(~F.col("accepted")).select("file_id")
+    return parse_lines(lines, source_tz).join(rejected, "file_id", "left_anti").select(*PARSED_COLUMNS)
 
-    The rejected files are few and are written out first: their size is then known when the
-    join is planned, and the lines are not shuffled for it.
-    """
-    parsed = parse_lines(lines, source_tz)
-    path = scratch_dir(lines.sparkSession, "rejected-files")
-    rejected_order_files(lines, source_tz).write.parquet(path)
-    rejected = lines.sparkSession.read.schema("file_id bigint").parquet(path)
-    return parsed.join(rejected, "file_id", "left_anti").select(*PARSED_COLUMNS)
+
+def read_order_lines(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFrame:
+    """Typed lines of accepted files only; a file with any failing line gives nothing."""
+    return accepted_order_lines(lines, order_file_status(lines, source_tz), source_tz)
 
 
 def coerce_order_fields(lines: DataFrame) -> DataFrame:
