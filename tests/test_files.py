@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.functions.numbers import parse_amount
+from ordermart.plans.raw_files import load_files, report_files, report_store
+from ordermart.plans.report import RunParams
+from ordermart.plans.store import Store
 from ordermart.sources.customers import read_customers
 from ordermart.sources.files import read_customer_csv_files, read_order_xml_files, write_tables
 from ordermart.sources.orders import read_order_lines
-from tests.conftest import CUSTOMER_MASTER, ORDER_MASTER
+from tests.conftest import CUSTOMER_MASTER, ORDER_MASTER, utc
 
 CSV = """customer_id,customer_name,mobile_number,region
 CUST-001,Asha Rao,9123456781,West
@@ -101,3 +104,21 @@ def test_huge_exponents_end_quickly(spark):
     values = [("1e-10000000",), ("1e10000000",), ("0e99999",), ("7e3",)]
     got = [r[0] for r in spark.createDataFrame(values, "s string").select(parse_amount(F.col("s"))).collect()]
     assert got == [Decimal(0), None, Decimal(0), Decimal(7000)]
+
+
+def test_load_and_report_from_paths(spark, scratch):
+    csv, xml = f"{scratch}/customers.csv", f"{scratch}/orders.xml"
+    for path, text in ((csv, CSV), (xml, XML)):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+    store = Store(spark, f"{scratch}/store")
+    counts = {r["kind"]: (r["offered"], r["inserted"]) for r in load_files(spark, [csv], [xml], store).collect()}
+    assert counts == {"customers": (5, 5), "orders": (10, 3)}
+    counts = {r["kind"]: (r["offered"], r["inserted"]) for r in load_files(spark, [csv], [xml], store).collect()}
+    assert counts == {"customers": (10, 5), "orders": (20, 3)}
+    now = utc(2025, 11, 7)
+    stored = {(r["kpi"].removeprefix("sql_"), r["label"]): float(r["value"]) for r in report_store(store, now).collect()}
+    assert stored["regional_revenue", "West"] == 12749 and stored["regional_revenue", "North"] == 8930
+    rows = report_files(spark, [csv], [xml], RunParams(now), f"{scratch}/kpis").collect()
+    assert {r["label"]: float(r["value"]) for r in rows if r["kpi"] == "regional_revenue"} == {"West": 12749, "North": 8930}
+    assert os.path.isdir(f"{scratch}/kpis/repeat_customers")
