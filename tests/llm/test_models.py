@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -27,19 +28,30 @@ def test_language_of_unseen_texts(spark):
 
 
 def test_backoff_probabilities_sum_to_one(spark):
-    texts = [t for _, t, _ in invented_languages(30)]
-    import pyarrow as pa
-
-    codes, _ = katz.spelled(pa.array(texts))
-    grams, n = np.unique(codes, return_counts=True)
-    histories = [int(grams[0]) >> 8, int(grams[-1]) >> 8, 0x7A7A7A7A]  # the last is never seen
-    counts = dict(zip(grams.tolist(), n.tolist()))
+    draw = random.Random(3)
+    line = [draw.choice([1, 1, 2, 3, 4, 5, 6]) for _ in range(400)]
+    counts = Counter(zip(line, line[1:], line[2:]))
+    seen = next(iter(counts))
+    histories = [seen[:2], (99, seen[1]), (98, 99)]  # the last two are never learned, the last one's words neither
     for h in histories:
-        for byte in range(256):
-            counts.setdefault(h << 8 | byte, 0)
-    found = dict(katz.probabilities(spark.createDataFrame(list(counts.items()), "code long, n long")).collect())
+        for word in (*range(1, 7), 99):  # 99 stands for all words never learned
+            counts.setdefault((*h, word), 0)
+    grams = spark.createDataFrame([(*g, n) for g, n in counts.items()], "w0 long, w1 long, w2 long, n long")
+    found = {(r.w0, r.w1, r.w2): r.p for r in katz.probabilities(grams).collect()}
     for h in histories:
-        assert math.isclose(sum(found[h << 8 | byte] for byte in range(256)), 1, rel_tol=1e-6)
+        assert math.isclose(sum(found[(*h, word)] for word in (*range(1, 7), 99)), 1, rel_tol=1e-6)
+
+
+def test_scores_follow_the_order_of_words(spark):
+    words = [f"mmmm{x}mmmm" for x in "abcdefgh"]  # alike at every border between two words
+    there, back = " ".join(words), " ".join(reversed(words))
+    rows = [(i, there, False) for i in range(5)] + [(10, there, True), (11, back, True), (11, back, True), (12, None, True), (13, "new", True)]
+    got = katz.scored(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in got if r.held_out) == [(10, 9, 9), (11, 9, 9), (11, 9, 9), (12, 1, 1), (13, 2, 1)]
+    score = {r.doc_id: r.score for r in got}
+    assert score[10] > score[11] + 3
+    alone = katz.scored(spark.createDataFrame(rows[-1:], "doc_id long, text string, held_out boolean")).collect()
+    assert [(r.train_tokens, r.base_score, r.score) for r in alone] == [(0, 0, 0)]
 
 
 def test_main_text_of_pages():
