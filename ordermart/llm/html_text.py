@@ -5,8 +5,8 @@ element it stands in or names; one linear scan finds the contiguous region with
 sum. The scores are log odds learned from pages that label their own content, by an
 ``<article>`` or ``<main>`` element, and are counted over all such pages.
 
-The region is then widened to the whole element that holds most of it, and its blocks are
-written out: scripts, styles, forms, navigation, asides, notices, adverts and reader comments
+The region is then widened to the smallest element that holds all its text, or to the
+``<article>`` or ``<main>`` around it, and its blocks are written out: scripts, styles, forms, navigation, asides, notices, adverts and reader comments
 inside are left out, references decoded, white space within a block made one space.
 
 Defined cases: a null or empty page has no text; tags may be unclosed; a page without words
@@ -170,9 +170,8 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     a, b = best_region(own)
     if a == b:
         return ""
-    words = [len(text.split()) if kind == "text" and not element.furniture else 0 for kind, element, text in items]
-    most = sum(words[a:b])
-    holding = [e for e in elements if not e.furniture and 2 * sum(words[max(a, e.start) : min(b, e.end)]) > most]
+    worded = [i for i in range(a, b) if items[i][0] == "text" and not items[i][1].furniture and items[i][2].split()]
+    holding = [e for e in elements if e.start <= worded[0] and worded[-1] < e.end]
     marked = [e for e in holding if e.name in CONTENT]
     whole = marked[-1] if marked else max((e for e in holding if e.name in BLOCKS - {"p"} or not e.parent), key=lambda e: e.start)
     blocks, current = [], []

@@ -67,6 +67,15 @@ def test_main_text_of_pages():
     assert [html_text.main_text(p, {}) for p in (None, "", "<p>", "<a><b")] [:3] == ["", "", ""]
 
 
+def test_main_text_keeps_the_whole_region():
+    text = {n: " ".join(f"{n}{i}" for i in range(size)) for n, size in (("a", 20), ("b", 60), ("c", 20))}
+    for inner in ("blockquote", "ul", "section"):
+        page = f"<body><nav>Menu</nav><div>{text['a']}<{inner}>{text['b']}</{inner}>{text['c']}</div><footer>End</footer></body>"
+        assert html_text.main_text(page, {}) == "\n".join(text.values())
+    page = f"<body><nav>Menu</nav><article>{text['b']}</article><article>{text['a']} {text['c']}</article></body>"
+    assert html_text.main_text(page, {}) == f"{text['b']}\n{text['a']} {text['c']}"
+
+
 def test_nearest_vectors_against_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(600, 16)) * draw.uniform(0.5, 2, (600, 1))
