@@ -9,6 +9,8 @@ The region is then widened to the smallest element that holds all its text, or t
 ``<article>`` or ``<main>`` around it, and its blocks are written out: scripts, styles, forms, navigation, asides, notices, adverts and reader comments
 inside are left out, references decoded, white space within a block made one space.
 
+An element whose name or ``<form>`` tag marks it as such a part is none if it wraps the page.
+
 Defined cases: a null or empty page has no text; tags may be unclosed; a page without words
 in blocks gives ''; repeated rows are extracted each; without labelled pages, words score 1
 and tags -2.
@@ -39,7 +41,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = ("article", "main")
-ASIDE = frozenset("head title nav footer aside form button dialog menu".split())
+ASIDE = frozenset("head title nav footer aside button dialog menu".split())
 #: Parts of class, id and role values that name page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|masthead|menu|nav|navbar|"
@@ -54,15 +56,15 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
 class Element:
-    __slots__ = ("parent", "name", "furniture", "start", "end")
+    __slots__ = ("parent", "name", "furniture", "maybe", "start", "end")
 
-    def __init__(self, parent: Element | None, name: str, furniture: bool, start: int):
-        self.parent, self.name, self.furniture, self.start, self.end = parent, name, furniture, start, -1
+    def __init__(self, parent: Element | None, name: str, furniture: bool, maybe: bool, start: int):
+        self.parent, self.name, self.furniture, self.maybe, self.start, self.end = parent, name, furniture, maybe, start, -1
 
 
 def parse(page: str) -> tuple[list[tuple[str, Element, str]], list[Element]]:
     """The page as items ``(kind, element, text)``: kind ``text``, or the name of a tag, ``/name`` for an end."""
-    root = Element(None, "", False, 0)
+    root = Element(None, "", False, False, 0)
     items, elements, here, at = [], [root], root, 0
 
     def close(element: Element) -> Element:
@@ -98,15 +100,34 @@ def parse(page: str) -> tuple[list[tuple[str, Element, str]], list[Element]]:
         if name not in VOID and not found[4].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(found[4])) if found[4] else ""
             header = name == "header" and not within(here, CONTENT)
-            furniture = here.furniture or name in ASIDE or header or name not in (*CONTENT, "body", "html") and bool(named) and bool(FURNITURE.search(named))
-            here = Element(here, name, furniture, len(items))
+            maybe = name == "form" or name not in (*CONTENT, "body", "html") and bool(named) and bool(FURNITURE.search(named))
+            here = Element(here, name, here.furniture or name in ASIDE or header, maybe, len(items))
             elements.append(here)
     if at < len(page):
         items.append(("text", here, page[at:]))
     close(root)
+    settle_furniture(items, elements)
     return items, elements
 
 
+def settle_furniture(items: list[tuple[str, Element, str]], elements: list[Element]) -> None:
+    """Make furniture of the elements that may be, and of all inside them, except for page wrappers.
+
+    A wrapper holds most of the page's words, or its ``<main>``; reader comments longer than
+    the ``<article>`` before them are no wrapper.
+    """
+    if not any(e.maybe for e in elements):
+        return
+    words = [0]
+    for kind, element, text in items:
+        words.append(words[-1] + (len(text.split()) if kind == "text" and not element.furniture else 0))
+    first = next((e for e in elements if e.name in CONTENT and not e.furniture), None)
+    for e in elements[1:]:
+        wraps = first is None or e.start <= first.start and first.end <= e.end
+        most = 2 * (words[e.end] - words[e.start]) > words[-1] or first is not None and first.name == "main"
+        e.furniture = e.furniture or e.parent.furniture or e.maybe and not (wraps and most)
+
+
 def within(element: Element | None, names: tuple[str, ...]) -> bool:
     while element:
         if element.name in names:

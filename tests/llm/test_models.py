@@ -76,6 +76,16 @@ def test_main_text_keeps_the_whole_region():
     assert html_text.main_text(page, {}) == f"{text['b']}\n{text['a']} {text['c']}"
 
 
+def test_page_wrappers_are_no_furniture():
+    text, other = " ".join(f"word{i}" for i in range(40)), " ".join(f"reply{i}" for i in range(60))
+    for wrapper in ("div class='has-sidebar'", "div class=no-comments", "form"):
+        for inner in ("article", "main", "div"):
+            page = f"<body><{wrapper}><div class=sidebar>Read more</div><{inner}>{text}</{inner}></{wrapper.split()[0]}><footer>End</footer></body>"
+            assert html_text.main_text(page, {}) == text
+    page = f"<body><div class=has-sidebar><article>{text}</article><div id=comments><article>{other}</article></div></div></body>"
+    assert html_text.main_text(page, {}) == text
+
+
 def test_nearest_vectors_against_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(600, 16)) * draw.uniform(0.5, 2, (600, 1))
