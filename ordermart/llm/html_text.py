@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.common import read_table, record_batch
+from ordermart.llm.common import read_table, record_batch, stored
 
 #: A comment, an element whose inside is no markup, a declaration, or a tag.
 MARKUP = re.compile(
@@ -49,6 +49,9 @@ FURNITURE = re.compile(
     re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Features with a score of their own; rarer tags share the score of ``RARE``.
+OWN_SCORES = 1000
+RARE = "rare tag"
 #: HTML's white space; a no-break space is text.
 GAP = re.compile(r"[ \t\n\r\f]+")
 #: Elements that a new one of the same kind closes.
@@ -162,8 +165,16 @@ def learned_scores(pages: DataFrame) -> dict[str, float]:
         yield record_batch(out, names, [counts[1][n] for n in names], [counts[0][n] for n in names])
 
     labelled = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]"))
-    rows = labelled.mapInArrow(task, "feature string, inside long, outside long").groupBy("feature").agg(F.sum("inside"), F.sum("outside"))
-    return {name: math.log((inside + 1) / (outside + 1)) for name, inside, outside in rows.where(F.length("feature") < 40).orderBy(F.desc("sum(inside)"), "feature").limit(1000).collect()}
+    counted = labelled.mapInArrow(task, "feature string, inside long, outside long").groupBy("feature")
+    rows = stored(counted.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")), "tag-counts")
+    # Names of any length may come; words' elements are few and always keep their own score.
+    common = rows.where(F.length("feature") < 40).orderBy(~F.col("feature").startswith("word in "), F.desc(F.col("inside") + F.col("outside")), "feature")
+    found = {name: (inside, outside) for name, inside, outside in common.limit(OWN_SCORES).collect()}
+    every = rows.agg(F.sum("inside"), F.sum("outside")).first()
+    rare = tuple((n or 0) - sum(own) for n, own in zip(every, zip(*found.values()) if found else ((), ())))
+    if any(rare):
+        found[RARE] = rare
+    return {name: math.log((inside + 1) / (outside + 1)) for name, (inside, outside) in found.items()}
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -183,7 +194,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     items, elements = parse(page or "")
     own = []
     for kind, element, text in items:
-        learned = scores.get(feature(kind, element))
+        learned = scores.get(feature(kind, element), None if kind == "text" else scores.get(RARE))
         if kind == "text":
             own.append(len(text.split()) * (min(learned, -0.1) if element.furniture and learned is not None else -1.0 if element.furniture else max(learned or 1.0, 0.1)))
         else:

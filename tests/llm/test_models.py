@@ -86,6 +86,13 @@ def test_page_wrappers_are_no_furniture():
     assert html_text.main_text(page, {}) == text
 
 
+def test_rare_tags_share_a_learned_score(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "OWN_SCORES", 4)
+    tags = "".join(f"<x-{i}>" for i in range(50))
+    scores = html_text.learned_scores(spark.createDataFrame([(f"<body>{tags}<article>Some words</article></body>",)], "html string"))
+    assert len(scores) == 5 and scores[html_text.RARE] < -3
+
+
 def test_nearest_vectors_against_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(600, 16)) * draw.uniform(0.5, 2, (600, 1))
