@@ -2,7 +2,8 @@
 
 N-grams of two and three characters (UTF-8 bytes, lower case) fall into hashed buckets and
 weigh by TF-IDF, with document frequencies counted over all learning documents. The weights
-are trained on a bounded sample by follow-the-regularised-leader with an L1 and an L2
+are trained on a bounded sample of distinct texts, in which every language has its share, by
+follow-the-regularised-leader with an L1 and an L2
 penalty, which leaves most of them zero. A temperature fitted on documents kept out of the
 training turns scores into calibrated probabilities.
 
@@ -65,8 +66,26 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return found[:-1], int(found[-1])
 
 
+def language_shares(sizes: dict[str, int], most: int) -> dict[str, int]:
+    """How many of each language's texts to take: all of a small one's, and like numbers of the others'."""
+    shares = {}
+    for i, (lang, n) in enumerate(sorted(sizes.items(), key=lambda x: (x[1], x[0]))):
+        shares[lang] = min(n, max(1, (most - sum(shares.values())) // (len(sizes) - i)))
+    return shares
+
+
 def training_rows(docs: DataFrame) -> list:
     """``(lang, buckets, counts)`` of the sample, in the order of a hash of the text."""
+    # 53 bits of the hash: distinct texts lie evenly between 0 and 1 << 53.
+    docs = docs.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 11).alias("place"))
+    sizes = dict(docs.select("lang", "place").distinct().groupBy("lang").agg(F.count(F.lit(1))).collect())
+    shares = language_shares(sizes, TRAINING_DOCUMENTS)
+    if not shares:
+        return []
+    # A little more than the share lies below each limit, and what is over is dropped at the end.
+    limits = [(lang, int(min(1.0, (n + 6 * n**0.5 + 20) / sizes[lang]) * (1 << 53))) for lang, n in shares.items()]
+    limits = docs.sparkSession.createDataFrame(limits, "lang string, below long")
+    sample = docs.join(F.broadcast(limits), "lang").where("place < below").groupBy("lang", "place").agg(F.min("text").alias("text"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,10 +93,14 @@ def training_rows(docs: DataFrame) -> list:
             pairs, counts = np.unique(owner.astype(np.int64) << 16 | bucket, return_counts=True)
             ends = np.searchsorted(pairs >> 16, np.arange(batch.num_rows + 1))
             columns = [[v[a:b].tolist() for a, b in zip(ends, ends[1:])] for v in (pairs & (BUCKETS - 1), counts)]
-            yield pa.record_batch([batch["lang"], *(pa.array(c, pa.list_(pa.int32())) for c in columns)], names=["lang", "buckets", "counts"])
+            yield pa.record_batch([batch["place"], batch["lang"], *(pa.array(c, pa.list_(pa.int32())) for c in columns)], names=["place", "lang", "buckets", "counts"])
 
-    sample = docs.select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(TRAINING_DOCUMENTS)
-    return sample.mapInArrow(task, "lang string, buckets array<int>, counts array<int>").collect()
+    rows = []
+    for r in sorted(sample.mapInArrow(task, "place long, lang string, buckets array<int>, counts array<int>").collect(), key=lambda r: (r.place, r.lang)):
+        if shares[r.lang]:
+            shares[r.lang] -= 1
+            rows.append(r)
+    return rows
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -102,7 +125,11 @@ def train(rows: list, frequencies: np.ndarray, documents: int) -> Model:
             examples.append((at, 100 * counts / counts.sum() * rarity[at], languages.index(r.lang)))
     if not examples:
         return Model([], np.zeros((BUCKETS, 0), np.float32), 1.0)
-    kept_out, learned = examples[: len(examples) // 5], examples[len(examples) // 5 :]
+    kept_out, learned = [], []
+    left = np.bincount([label for *_, label in examples]) // 5  # of each language, so that none is kept out as a whole
+    for example in examples:
+        (kept_out if left[example[2]] > 0 else learned).append(example)
+        left[example[2]] -= 1
     shape = (BUCKETS, len(languages))
     z, squares, weights = np.zeros(shape), np.zeros(shape), np.zeros(shape)
     for _ in range(PASSES):

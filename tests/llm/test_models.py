@@ -27,6 +27,19 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identified(docs, language.fit(docs.limit(0)), "doc_id").collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_copies(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 60)
+    rows = invented_languages(600)
+    rare = [r for r in rows if r[2] == "es"][:40]
+    copies = [(1000 + i, "the thing there", "en") for i in range(500)]
+    docs = spark.createDataFrame([r for r in rows if r[2] != "es"] + rare[:8] + copies, "doc_id long, text string, lang string")
+    sample = language.training_rows(docs)
+    assert Counter(r.lang for r in sample) == {"de": 26, "en": 26, "es": 8}
+    assert len({(r.lang, *r.buckets) for r in sample}) == 60
+    found = language.identified(spark.createDataFrame(rare[8:], docs.schema), language.fit(docs), "doc_id").collect()
+    assert sum(r.lang_pred == "es" for r in found) >= 30
+
+
 def test_backoff_probabilities_sum_to_one(spark):
     draw = random.Random(3)
     line = [draw.choice([1, 1, 2, 3, 4, 5, 6]) for _ in range(400)]
