@@ -289,8 +289,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     compared = spans_in_blocks(slices.where("not crowded").drop("crowded"), length)
 
     whole = runs_of(slices.where("crowded"), length, length)
-    again = whole.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.max("loops").alias("looped")).where("n > 1 or looped")
-    counted = whole.join(again, ["anchor", "digest"], "left_semi")
+    again = whole.groupBy("anchor").agg(F.sum("windows").alias("n")).where("n > 1")
+    counted = whole.join(again, "anchor", "left_semi")
     spans = [alike, *(x.select("k1", "k2", "start", "windows") for x in (copied, compared, counted))]
     return spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3])
 

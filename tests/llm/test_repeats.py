@@ -33,9 +33,13 @@ def invented_texts() -> list[str | None]:
     return [*texts, texts[0], texts[0], "so " * 40, "x" * 90, None, "", "short", "é" * 30 + prose(5), prose(400)]
 
 
-@pytest.mark.parametrize("most", [2, 4000])
-def test_removes_every_repeated_window(spark, most):
-    texts = invented_texts()
+def invented_rules() -> list[str]:
+    """Made up for the test: rules of dashes, only one of them just as long as a window."""
+    return [f"{chr(97 + i) * 3}{'-' * (30 + i)}{chr(110 + i) * 3}" for i in range(6)]
+
+
+@pytest.mark.parametrize("texts, most", [(invented_texts(), 2), (invented_texts(), 4000), (invented_rules(), 2)])
+def test_removes_every_repeated_window(spark, texts, most):
     rows = [(i if i % 7 else None, t, None, "own") for i, t in enumerate(texts)]
     keyed = repeats.keyed(spark.createDataFrame(rows, ROW))
     found = repeats.with_windows(keyed, 30, anchor=11, most=most).select("body", "windows").collect()
