@@ -3,11 +3,12 @@
 A word's symbols stand in one contiguous array beside the merge ranks of its neighbours.
 The smallest rank is looked for, its boundary deleted and the ranks next to it refreshed,
 until no neighbours merge. Words are short, so these scans are cheaper than a queue, and
-all new words of one length are scanned together as the rows of a matrix.
+all new words of one length are scanned together as the rows of a matrix. In a very long
+word each scan merges every place of the smallest rank.
 
 A task keeps the ids of the words it has met, so each text is a join of its words' ids.
-Words are split at ASCII white space, which no token crosses. Normalising and splitting a
-word follow the vocabulary file.
+Words are split at ASCII white space and between an ASCII letter and a mark after it, which
+no token crosses. Normalising and splitting a word follow the vocabulary file.
 
 Defined cases: a null or blank text has no ids and decodes to ''; special tokens written
 out in a text are encoded as such; rows that repeat are encoded each.
@@ -35,8 +36,21 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task gathers; it then keeps them aside, takes over those it meets again,
 #: and forgets the rest when as many have gathered once more.
 KEPT_WORDS = 300_000
+#: Words with more bytes are merged one by one, all places of a rank at once.
+LONG_WORD = 100
 WIDE_SPACE = re.compile(r"\s")
-NEVER = np.iinfo(np.int64).max
+NEVER = np.iinfo(np.int32).max
+
+#: What a byte is to the split of texts into words.
+SPACE, LETTER, MARK = 1, 2, 3
+KIND = np.zeros(256, np.uint8)
+KIND[list(b" \t\n\v\f\r")] = SPACE
+KIND[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = LETTER
+KIND[list(b",.;:!?")] = MARK
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Words of printable ASCII and Latin letters, which need no normalising but lower case, and their split.
+LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-įı-ɏ]+").fullmatch
+LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-įı-ɏ]+|[0-9]|[^a-zß-öø-įı-ɏ0-9]+").findall
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -45,6 +59,34 @@ def vocabulary_text(path: str | None = None) -> str:
         return f.read()
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in the vocabulary: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b if b in prints else next(others)) for b in range(256)]
+
+
+def words_of(texts: pa.Array, plain: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts' words, numbered, and the ends of each text's words after a first 0.
+
+    ``plain`` texts, those without special tokens, are put in lower case and also cut
+    between a letter and a mark.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    kind = KIND[raw]
+    full = kind != SPACE
+    first = np.append(True, kind[:-1] == SPACE)[: len(raw)]
+    if plain:
+        first[1:] |= (kind[1:] == MARK) & (kind[:-1] == LETTER)
+    bounds = bounds - bounds[0]
+    first[bounds[bounds < len(raw)]] = True
+    begins = np.append(np.flatnonzero(first[full]), np.count_nonzero(full)).astype(np.int32)
+    letters = raw[full]
+    words = pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(LOWER[letters] if plain else letters)])
+    return words.dictionary_encode(), np.append(0, np.cumsum(first & full))[bounds]
+
+
 class WordCodec:
     """Ids of words and texts under one vocabulary."""
 
@@ -52,29 +94,26 @@ class WordCodec:
         spec = json.loads(vocabulary)
         model = spec["model"]
         ids = dict(model["vocab"])
-        self.suffix = model["end_of_word_suffix"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
         by = np.argsort(keys, kind="stable")
         self.keys = keys[by]
-        self.ranks = np.arange(len(keys))[by]
-        self.made = np.array([ids[a + b] for a, b in merges], np.int64)
+        self.ranks = np.arange(len(keys), dtype=np.int32)[by]
+        self.made = np.array([ids[a + b] for a, b in merges], np.int32)
         library = Tokenizer.from_str(vocabulary)
         self.normalise, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.tokens = {i: t for t, i in (ids | self.special).items()}
-        letters = {t: i for t, i in ids.items() if len(t) == 1}
-        self.inner, self.last = np.zeros((2, 1 + max(map(ord, letters))), np.int64)
-        for letter, i in letters.items():
-            self.inner[ord(letter)], self.last[ord(letter)] = i, ids[letter + self.suffix]
-        #: The split of the vocabulary file, for lower-case words of printable ASCII.
-        self.ascii_pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-        self.known: dict[bytes, bytes] = {b"": b""}
+        letters = byte_letters()
+        self.byte_of = {letter: b for b, letter in enumerate(letters)}
+        self.inner = np.array([ids[x] for x in letters], np.int32)
+        self.last = np.array([ids[x + model["end_of_word_suffix"]] for x in letters], np.int32)
+        self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], NEVER)
 
@@ -86,10 +125,11 @@ class WordCodec:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(at)), at]
             more = best != NEVER
-            out.append((rows[~more], symbols[~more]))
-            rows, symbols, ranks, at, best = (x[more] for x in (rows, symbols, ranks, at, best))
-            if not len(rows):
-                return out
+            if not more.all():
+                out.append((rows[~more], symbols[~more]))
+                rows, symbols, ranks, at, best = (x[more] for x in (rows, symbols, ranks, at, best))
+                if not len(rows):
+                    return out
             line = np.arange(len(rows))
             width = symbols.shape[1]
             symbols[line, at] = self.made[best]
@@ -97,78 +137,74 @@ class WordCodec:
             symbols = np.where(past, symbols[:, 1:], symbols[:, :-1])
             ranks = np.where(past[:, : width - 2], ranks[:, 1:], ranks[:, :-1])
             left = at > 0
-            ranks[line[left], at[left] - 1] = self.pair_ranks(symbols[line[left], at[left] - 1], symbols[line[left], at[left]])
             right = at < width - 2
-            ranks[line[right], at[right]] = self.pair_ranks(symbols[line[right], at[right]], symbols[line[right], at[right] + 1])
+            lines, places = np.append(line[left], line[right]), np.append(at[left] - 1, at[right])
+            ranks[lines, places] = self.pair_ranks(symbols[lines, places], symbols[lines, places + 1])
         return [*out, (rows, symbols)]
 
-    def pieces(self, word: str) -> list[str]:
-        """The word's pieces, to be merged apart, in the vocabulary's letters; special tokens as they are."""
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            return self.ascii_pieces(word.lower())
-        out = []
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Ids of one long word; each scan merges all places of the smallest rank, from the left."""
+        ranks = self.pair_ranks(symbols[:-1], symbols[1:])
+        while len(ranks) and (best := ranks.min()) != NEVER:
+            at = np.flatnonzero(ranks == best)
+            # Places side by side are of one symbol repeated: every other one merges.
+            begins = np.flatnonzero(np.append(True, np.diff(at) > 1))
+            at = at[(np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % 2 == 0]
+            symbols[at] = self.made[best]
+            symbols, ranks = np.delete(symbols, at + 1), np.delete(ranks, at)
+            at = at - np.arange(len(at))
+            near = np.concatenate([at - 1, at])
+            near = near[(near >= 0) & (near < len(ranks))]
+            ranks[near] = self.pair_ranks(symbols[near], symbols[near + 1])
+        return symbols
+
+    def pieces(self, word: str) -> list[bytes | str]:
+        """The word's pieces, to be merged apart, as bytes; special tokens as strings."""
+        out: list[bytes | str] = []
         for i, part in enumerate(self.special_parts.split(word)):
             if i % 2:
                 out.append(part)
             elif part:
-                out += [p for p, _ in self.split(self.normalise(part))]
-        return out
-
-    def pieces_of_all(self, words: list[str]) -> list[list[str]]:
-        """``pieces`` of many words; those without special tokens or wide spaces are split in one go."""
-        joined = " ".join(words)
-        if any(map(WIDE_SPACE.search, words)) or self.special_parts.search(joined):
-            return [self.pieces(w) for w in words]
-        joined = self.normalise(joined)
-        own = joined.split(" ")
-        out: list[list[str]] = [[] for _ in words]
-        ends = iter(np.cumsum([len(w) + 1 for w in own]).tolist())
-        end, at = next(ends), 0
-        for piece, (start, _) in self.split(joined):
-            while start >= end:
-                end, at = next(ends), at + 1
-            out[at].append(piece)
+                out += [bytes(map(self.byte_of.__getitem__, p)) for p, _ in self.split(self.normalise(part))]
         return out
 
     def learn(self, words: list[bytes]) -> None:
         """Work out and keep the ids of new words."""
-        plain = [w for w in words if w.isalpha()]  # of bytes: ASCII letters only, so one piece each
-        whole = b" ".join(plain).lower().decode().split()
-        split: dict[bytes, list[str]] = {}
-        wide = []
+        split: dict[bytes, list[bytes | str]] = {}
         for word in words:
-            if not word.isalpha():
-                if word.isascii():
-                    split[word] = self.pieces(word.decode())
+            if not (word.isalpha() and word.islower()):  # of bytes: ASCII letters only, so one piece
+                text = word.decode()
+                if LATIN_WORD(text) and "<|" not in text:
+                    split[word] = [p.encode() for p in LATIN_PIECES(text.lower())]
                 else:
-                    wide.append(word)
-        for a in range(0, len(wide), 1000):
-            some = wide[a : a + 1000]
-            split.update(zip(some, self.pieces_of_all([w.decode() for w in some])))
-        done: dict[str, bytes] = {t: np.uint32(i).tobytes() for t, i in self.special.items()}
-        pieces = set(whole).union(*split.values()) - done.keys()
-        for length, same in groupby(sorted(pieces, key=len), len):
+                    split[word] = self.pieces(text)
+        done: dict[bytes | str, bytes] = {t: np.uint32(i).tobytes() for t, i in self.special.items()}
+        new = set(words).difference(split).union(*split.values()) - done.keys()
+        for length, same in groupby(sorted(new, key=len), len):
             group = list(same)
             step = max(1, 2_000_000 // length)
             for a in range(0, len(group), step):
                 some = group[a : a + step]
-                letters = np.frombuffer("".join(some).encode("utf-32-le"), "<u4").reshape(-1, length)
+                letters = np.frombuffer(b"".join(some), np.uint8).reshape(-1, length)
                 symbols = self.inner[letters]
                 symbols[:, -1] = self.last[letters[:, -1]]
+                if length > LONG_WORD:
+                    done.update((w, self.merge_long(s).astype("<u4").tobytes()) for w, s in zip(some, symbols))
+                    continue
                 for rows, merged in self.merge(symbols):
                     raw, size = merged.astype("<u4").tobytes(), 4 * merged.shape[1]
                     done.update(zip(map(some.__getitem__, rows.tolist()), (raw[i : i + size] for i in range(0, len(raw), size))))
-        self.known.update(zip(plain, map(done.__getitem__, whole)))
-        for word, parts in split.items():
-            self.known[word] = done[parts[0]] if len(parts) == 1 else b"".join(map(done.__getitem__, parts))
+        for word in words:
+            parts = split.get(word)
+            self.known[word] = done[word] if parts is None else b"".join(map(done.__getitem__, parts))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the ends of each text's ids in it, after a first 0."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        texts = texts.fill_null("")
+        words, ends = words_of(texts, plain=not pc.any(pc.match_substring(texts, "<|")).as_py())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_WORDS:
-            self.known, self.older = {b"": b""}, self.known
+            self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new = [w for w in distinct if w not in known]
         known.update((w, older[w]) for w in new if w in older)
@@ -179,7 +215,7 @@ class WordCodec:
         number = words.indices.to_numpy()
         taken = sizes[number]
         ids = pool[ranges((np.cumsum(sizes) - sizes)[number], taken)]
-        return ids, np.append(0, np.cumsum(taken))[split.offsets.to_numpy()]
+        return ids, np.append(0, np.cumsum(taken))[ends]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens of the ids, with a space between them (the vocabulary has no decoder of its own)."""

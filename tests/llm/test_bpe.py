@@ -1,6 +1,8 @@
 """The word codec against the tokenizers library."""
 
 import hashlib
+import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,29 @@ def test_ids_and_text_equal_the_library():
         assert codec.decode(ids[a:b]) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_random_mixtures_equal_the_library():
+    text = bpe.vocabulary_text()
+    codec, library = bpe.WordCodec(text), Tokenizer.from_str(text)
+    draw = random.Random(3)
+    parts = "a b Z É ß İ Σ . , ! ' 's 're < |> <|endoftext|> 1 \u0301 × ǅ ﬁ 漢 😀 ½ ı \x7f \x1c ŉ".split(" ") + [" ", "\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(3000)]
+    for a in range(0, len(texts), 5):  # few at a time, so that most batches hold no special token
+        ids, ends = codec.encode(pa.array(texts[a : a + 5]))
+        for value, b, c in zip(texts[a : a + 5], ends, ends[1:]):
+            assert ids[b:c].tolist() == library.encode(value, add_special_tokens=False).ids
+
+
+def test_very_long_words_end_within_seconds():
+    text = bpe.vocabulary_text()
+    codec, library = bpe.WordCodec(text), Tokenizer.from_str(text)
+    draw = random.Random(4)
+    for word in ("a" * 3001, "".join(draw.choices("abcdeth", k=3000)), "é" * 500):
+        assert codec.encode(pa.array([word]))[0].tolist() == library.encode(word, add_special_tokens=False).ids
+    started = time.monotonic()
+    assert len(codec.encode(pa.array(["ab" * 500_000]))[0]) > 0
+    assert time.monotonic() - started < 10
+
+
 def test_digests_of_a_table(spark, scratch):
     rows = [(i if i % 3 else None, t) for i, t in enumerate(ODD)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
