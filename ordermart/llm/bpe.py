@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from ordermart.llm.common import ranges, read_table, record_batch
+from ordermart.llm.common import ranges, read_table, record_batch, words_of
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a task gathers; it then keeps them aside, takes over those it meets again,
@@ -41,13 +41,6 @@ LONG_WORD = 100
 WIDE_SPACE = re.compile(r"\s")
 NEVER = np.iinfo(np.int32).max
 
-#: What a byte is to the split of texts into words.
-SPACE, LETTER, MARK = 1, 2, 3
-KIND = np.zeros(256, np.uint8)
-KIND[list(b" \t\n\v\f\r")] = SPACE
-KIND[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = LETTER
-KIND[list(b",.;:!?")] = MARK
-LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Words of printable ASCII and Latin letters, which need no normalising but lower case, and their split.
 LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-įı-ɏ]+").fullmatch
 LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-įı-ɏ]+|[0-9]|[^a-zß-öø-įı-ɏ0-9]+").findall
@@ -66,27 +59,6 @@ def byte_letters() -> list[str]:
     return [chr(b if b in prints else next(others)) for b in range(256)]
 
 
-def words_of(texts: pa.Array, plain: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All texts' words, numbered, and the ends of each text's words after a first 0.
-
-    ``plain`` texts, those without special tokens, are put in lower case and also cut
-    between a letter and a mark.
-    """
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
-    kind = KIND[raw]
-    full = kind != SPACE
-    first = np.append(True, kind[:-1] == SPACE)[: len(raw)]
-    if plain:
-        first[1:] |= (kind[1:] == MARK) & (kind[:-1] == LETTER)
-    bounds = bounds - bounds[0]
-    first[bounds[bounds < len(raw)]] = True
-    begins = np.append(np.flatnonzero(first[full]), np.count_nonzero(full)).astype(np.int32)
-    letters = raw[full]
-    words = pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(LOWER[letters] if plain else letters)])
-    return words.dictionary_encode(), np.append(0, np.cumsum(first & full))[bounds]
-
-
 class WordCodec:
     """Ids of words and texts under one vocabulary."""
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,14 @@ ROWS_PER_BATCH = 1000
 WORD_GAP = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: What a byte is to the split of texts into words.
+SPACE, LETTER, MARK = 1, 2, 3
+KIND = np.zeros(256, np.uint8)
+KIND[list(b" \t\n\v\f\r")] = SPACE
+KIND[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = LETTER
+KIND[list(b",.;:!?")] = MARK
+LOWER_BYTE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
@@ -61,6 +70,27 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def words_of(texts: pa.Array, plain: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts' words, numbered, and the ends of each text's words after a first 0.
+
+    Words lie between ASCII white space. If ``plain``, A-Z are put in lower case and words
+    also cut between an ASCII letter and a mark after it. Texts must not be null.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    kind = KIND[raw]
+    full = kind != SPACE
+    first = np.append(True, kind[:-1] == SPACE)[: len(raw)]
+    if plain:
+        first[1:] |= (kind[1:] == MARK) & (kind[:-1] == LETTER)
+    bounds = bounds - bounds[0]
+    first[bounds[bounds < len(raw)]] = True
+    begins = np.append(np.flatnonzero(first[full]), np.count_nonzero(full)).astype(np.int32)
+    letters = raw[full]
+    words = pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(LOWER_BYTE[letters] if plain else letters)])
+    return words.dictionary_encode(), np.append(0, np.cumsum(first & full))[bounds]
+
+
 def ascii_lower(column):
     """``column`` with A-Z in lower case and every other character as it is."""
     return F.translate(column, UPPER, LOWER)
@@ -69,7 +99,7 @@ def ascii_lower(column):
 def by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``column`` holds about ``most`` bytes, or one longer row."""
     for batch in batches:
-        lengths = np.array([len(x) for x in encoded(batch[column])], np.int64)
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64)
         group = (np.cumsum(lengths) - lengths) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(lengths)]
         for a, b in zip(cuts, cuts[1:]):
