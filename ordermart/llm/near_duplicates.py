@@ -63,17 +63,18 @@ def shingled(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", *text_key(), "text").mapInArrow(task, schema)
 
 
-def links_within(texts: pa.Array, first: np.ndarray, root: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
-    """Links that join the texts' components: pairs of places in ``texts``.
+def links_within(texts: pa.Array, first: np.ndarray, root: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the texts' components, from and to places in ``texts``.
 
     Texts marked ``first`` are compared with all; ``root`` numbers components known before.
+    Each of these is linked to the first text that it is joined with.
     """
     values, ends = shingle_sets(texts, width)
     minima = signatures(values, ends, BANDS * ROWS)
     names, flat = np.unique(values, return_inverse=True)
     sizes, bounds = np.diff(ends), ends.tolist()
-    _, root = np.unique(root, return_inverse=True)
-    links, mark = [], np.zeros(len(names), np.int32)
+    _, known, root = np.unique(root, return_index=True, return_inverse=True)
+    mark = np.zeros(len(names), np.int32)
     for i in np.flatnonzero(first).tolist():
         near = (minima == minima[i]).mean(axis=1) >= similarity - MARGIN
         if not (near & (root != root[i])).any():
@@ -85,9 +86,10 @@ def links_within(texts: pa.Array, first: np.ndarray, root: np.ndarray, width: in
         alike = np.flatnonzero(near & (100 * both >= round(100 * similarity) * (sizes + sizes[i] - both)))
         for j in alike[np.unique(root[alike], return_index=True)[1]].tolist():
             if root[j] != root[i]:
-                links.append((i, j))
                 root[root == root[j]] = root[i]
-    return links
+    _, heads, joined = np.unique(root, return_index=True, return_inverse=True)
+    to = heads[joined[known]]
+    return known[known != to], to[known != to]
 
 
 def compared(rows: DataFrame, keys: list[str], width: int, similarity: float) -> DataFrame:
@@ -104,9 +106,9 @@ def compared(rows: DataFrame, keys: list[str], width: int, similarity: float) ->
             group, sets = group.take(once), sets[once]
             if len(sets) > 1:
                 texts = group["text"].combine_chunks()
-                found = links_within(texts, group["first"].to_numpy(), group["root"].to_numpy(), width, similarity)
-                if found:
-                    yield record_batch(out, *(sets[list(side)] for side in zip(*found)))
+                linked, to = links_within(texts, group["first"].to_numpy(), group["root"].to_numpy(), width, similarity)
+                if len(linked):
+                    yield record_batch(out, sets[linked], sets[to])
 
     return rows.select(*keys, "set_id", "text", "first", "root").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(task, "a long, b long")
 
@@ -141,7 +143,7 @@ def links_between(docs: DataFrame, sets: DataFrame, width: int, similarity: floa
     split = texts.where("parts > 1")
     if split.isEmpty():
         return links
-    known = connected(links).withColumnRenamed("node", "set_id")
+    known = stored(connected(links).withColumnRenamed("node", "set_id"), "known-groups")
     rooted = stored(split.join(known, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "split-clusters")
     bulk = rooted.groupBy("cluster", "root").agg(F.count(F.lit(1)).alias("of")).groupBy("cluster").agg(F.max_by("root", "of").alias("bulk"))
     marked = rooted.join(bulk, "cluster").withColumn("open", F.col("root") != F.col("bulk"))
@@ -155,7 +157,8 @@ def links_between(docs: DataFrame, sets: DataFrame, width: int, similarity: floa
         .withColumn("open_part", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("open_parts")))
         .withColumn("first", F.lit(True))
     )
-    return links.unionByName(compared(asked.unionByName(against), ["cluster", "part", "open_part"], width, similarity))
+    found = compared(asked.unionByName(against), ["cluster", "part", "open_part"], width, similarity)
+    return found.unionByName(known.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, part: int = PART) -> DataFrame:
