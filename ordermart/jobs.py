@@ -400,12 +400,7 @@ def run_kpis_memory(
     the run summary, and return every KPI row."""
     params = report.RunParams(now, tz, granularity, window_days, mask)
     out = scratch_dir(spark, "kpi-run") if folder is None else folder
-    d = Deliveries(spark, root).materialize()
-    results = report.frame_kpis(d, params)
-    if out and out.strip():
-        report.write_kpi_csv(results, params, out)
-        report.kpi_summary(d, params).write.mode("overwrite").parquet(f"{out.rstrip('/')}/summary")
-    return report.all_rows(results)
+    return report.run_frame_kpis(Deliveries(spark, root).materialize(), params, out)
 
 
 def run_kpis_sql(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, limit: int = 10) -> DataFrame:

@@ -190,6 +190,17 @@ def kpi_summary(d: Deliveries, p: RunParams) -> DataFrame:
     )
 
 
+def run_frame_kpis(d: Deliveries, p: RunParams, folder: str) -> DataFrame:
+    """Whole run: the four KPIs of ``d`` as CSV folders and the summary below ``folder``, and every KPI row.
+
+    ``d`` is read several times and should be materialized. A blank folder writes nothing.
+    """
+    results = frame_kpis(d, p)
+    if write_kpi_csv(results, p, folder):
+        kpi_summary(d, p).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/summary")
+    return all_rows(results)
+
+
 def csv_folder_names(p: RunParams) -> dict[str, str]:
     return {
         "repeat_customers": "repeat_customers",

@@ -28,11 +28,22 @@ REQUIRED = ("customer_id", "customer_name", "mobile_number")
 CUSTOMER_COLUMNS = ("file_id", "line_no", "customer_id", "customer_name", "mobile_number", "region")
 
 
+def header_names(header_line: str) -> Column:
+    """The names in a CSV header, in lower case and without outer white space; quoted names may hold commas."""
+    outside_quotes = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+    def name(field: Column) -> Column:
+        quoted = F.regexp_extract(field, r'(?s)^\s*"(.*)"\s*$', 1)
+        return F.lower(strip_outer(F.when(field.contains('"'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(field)))
+
+    return F.transform(F.split(F.col(header_line), outside_quotes), name)
+
+
 def header_positions(delivery_files: DataFrame) -> DataFrame:
     """One row per customers file: the 1-based field position of each target column
     (NULL when no alias is present), the list of missing required targets, and whether
     the file is accepted."""
-    names = F.transform(F.split(F.col("header_line"), ","), lambda x: F.lower(strip_outer(x)))
+    names = header_names("header_line")
     cols: dict[str, Column] = {}
     for target, aliases in CUSTOMER_ALIASES.items():
         cols[f"{target}_pos"] = F.coalesce(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.functions.numbers import parse_amount
-from ordermart.plans.raw_files import load_files, report_files, report_store
+from ordermart.plans.raw_files import load_and_report, load_files, report_files, report_store
 from ordermart.plans.report import RunParams
 from ordermart.plans.store import Store
 from ordermart.sources.customers import read_customers
 from ordermart.sources.files import read_customer_csv_files, read_order_xml_files, write_tables
-from ordermart.sources.orders import read_order_lines
+from ordermart.sources.orders import order_line_rejects, read_order_lines
 from tests.conftest import CUSTOMER_MASTER, ORDER_MASTER, utc
 
 CSV = """customer_id,customer_name,mobile_number,region
@@ -122,3 +122,41 @@ def test_load_and_report_from_paths(spark, scratch):
     rows = report_files(spark, [csv], [xml], RunParams(now), f"{scratch}/kpis").collect()
     assert {r["label"]: float(r["value"]) for r in rows if r["kpi"] == "regional_revenue"} == {"West": 12749, "North": 8930}
     assert os.path.isdir(f"{scratch}/kpis/repeat_customers")
+
+
+def test_quoted_header_names_keep_their_columns(spark, scratch):
+    """Made up for the test: header names with a comma, a quote and outer spaces."""
+    with open(f"{scratch}/customers.csv", "w", encoding="utf-8") as f:
+        f.write('customer_id,"Address, full", "say ""id""",customer_name, MOBILE_number ,region\r\n')
+        f.write('C1,"12, Long\nLane",x,Asha,9001,West\r\n')
+    files, rows = read_customer_csv_files(spark, [f"{scratch}/customers.csv"])
+    got = [(r.customer_id, r.customer_name, r.mobile_number, r.region) for r in read_customers(files, rows).collect()]
+    assert got == [("C1", "Asha", "9001", "West")]
+
+
+def test_a_bad_xml_file_is_rejected_alone(spark, scratch):
+    """Made up for the test: a file cut off between two orders, one with a stray tag, and one
+    with CDATA, entities, repeated and unknown children at different depths."""
+    one = order("ORD-1", "9123456781", "2025-10-12T09:15:32", "SKU-1", 1, 10)
+    good = (
+        "<?xml version='1.0' encoding='UTF-8'?><orders><!-- <order/> -->" + one.replace("ORD-1", "ORD-2")
+        + "<batch><order><order_id><![CDATA[A&B]]></order_id><note><order_id>no</order_id></note><sku_id>S &amp; T</sku_id><sku_id>second</sku_id>"
+        "<mobile_number>9</mobile_number><order_date_time>2025-10-12T09:15:32</order_date_time><total_amount>5</total_amount></order></batch></orders>"
+    )
+    texts = {"good": good, "cut": "<orders>" + one, "stray": "<orders>" + one + "</order></orders>", "empty": ""}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}.xml", "w", encoding="utf-8") as f:
+            f.write(text)
+    paths = [f"{scratch}/{name}.xml" for name in texts]
+    files, lines = read_order_xml_files(spark, paths)
+    assert [(r.file_id, r.order_id, r.sku_id, r.sku_count) for r in read_order_lines(lines).orderBy("line_no").collect()] == [
+        (1, "ORD-2", "SKU-1", 1), (1, "A&B", "S & T", 0)]
+    rejects = order_line_rejects(lines, files).collect()
+    assert {r.file_name for r in rejects} == {"cut.xml", "stray.xml", "empty.xml"}
+    assert {r.raw_value.split(":")[0] for r in rejects} == {"not well-formed XML"}
+
+    store = Store(spark, f"{scratch}/store")
+    counts = {r["kind"]: (r["files_loaded"], r["files_rejected"], r["inserted"]) for r in load_files(spark, [], paths, store).collect()}
+    assert counts == {"orders": (1, 3, 2)}
+    again = {r.label: r.value for r in load_and_report(spark, [], paths, store, utc(2025, 11, 7)).collect() if r.kpi == "inserted"}
+    assert again == {"customers": 0.0, "orders": 0.0}
