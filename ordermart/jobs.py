@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ordermart.deliveries import Deliveries
 from ordermart.functions.months import DEFAULT_REPORT_TZ
 from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_mobile
-from ordermart.operators import analytics, approx, identity, kpis, quality, skus
+from ordermart.operators import analytics, approx, customers, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
-from ordermart.plans import ingest, jdbc, report, sql_kpis
+from ordermart.plans import ingest, jdbc, layers, report, restatements, sql_kpis
 from ordermart.plans import store as store_rules
 from ordermart.plans.store import Store
 from ordermart.session import scratch_dir
@@ -246,6 +246,48 @@ def approx_top_spenders(spark: SparkSession, root: str, k: int = 100) -> DataFra
     return approx.approx_top_spenders(Deliveries(spark, root).headers, k)
 
 
+def region_revenue_share_by_month(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return analytics.region_revenue_share_by_month(monthly_revenue_by_region(spark, root, tz))
+
+
+def order_lines_by_hour_of_day(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    d = Deliveries(spark, root)
+    return analytics.order_lines_by_hour_of_day(d.lines, d.headers, tz)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    d = Deliveries(spark, root)
+    return customers.customer_history(d.customers, d.tables.delivery_files, d.tables.customer_master)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm_scores(stored_headers(spark, root))
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    return customers.repeat_purchase_interval(stored_headers(spark, root), tz)
+
+
+def stored_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers written to the shared work folder, for jobs that read them several times."""
+    path = scratch_dir(spark, "headers")
+    headers = Deliveries(spark, root).headers
+    headers.write.parquet(path)
+    return spark.read.schema(headers.schema).parquet(path)
+
+
+def monthly_restatements(spark: SparkSession, root: str, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    d = Deliveries(spark, root)
+    lines = restatements.with_delivery_day(d.lines, d.tables.delivery_files)
+    return restatements.monthly_restatements(restatements.header_history(lines), tz)
+
+
+def build_order_layers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Build the layers in a fresh folder below the shared checkpoint folder unless one is given."""
+    d = Deliveries(spark, root)
+    return layers.build_order_layers(spark, d.tables.order_lines, d.first_customers, folder or scratch_dir(spark, "order-layers"))
+
+
 # ---- SKUs -----------------------------------------------------------------------------------
 
 

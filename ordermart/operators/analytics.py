@@ -61,6 +61,24 @@ def monthly_revenue_by_region(headers: DataFrame, customers: DataFrame, tz: str
     )
 
 
+def region_revenue_share_by_month(revenue: DataFrame) -> DataFrame:
+    """Each region's share of its month's revenue, from the result of ``monthly_revenue_by_region``.
+
+    The share is null in months that sum to 0.
+    """
+    month = F.sum("revenue").over(Window.partitionBy("ym"))
+    return revenue.select("ym", "region", "revenue", F.when(month != 0, F.col("revenue") / month).alias("share"))
+
+
+def order_lines_by_hour_of_day(lines: DataFrame, headers: DataFrame, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
+    """Orders and order lines per local weekday (Monday is 1) and hour; orders by their header's time."""
+    local = F.from_utc_timestamp("order_date_time", tz)
+    slot = [(F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour")]
+    orders = headers.groupBy(*slot).agg(F.count(F.lit(1)).alias("orders"))
+    counts = lines.groupBy(*slot).agg(F.count(F.lit(1)).alias("lines")).join(orders, ["weekday", "hour"], "left")
+    return counts.select("weekday", "hour", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "lines")
+
+
 def customer_order_profile(headers: DataFrame, customers: DataFrame) -> DataFrame:
     """Per header mobile: order count, first and last order time, spend, and the id and
     region of the customer with exactly that mobile (NULL when none)."""
@@ -253,3 +271,17 @@ FROM days d LEFT JOIN headers h
  AND h.order_date_time < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
 GROUP BY d.day
 """
+
+DUCKDB_REGION_REVENUE_SHARE_BY_MONTH = f"""
+WITH revenue AS ({DUCKDB_MONTHLY_REVENUE_BY_REGION})
+SELECT ym, region, revenue, revenue / nullif(sum(revenue) OVER (PARTITION BY ym), 0) AS share FROM revenue
+"""
+
+DUCKDB_ORDER_LINES_BY_HOUR_OF_DAY = DUCKDB_ORDER_STEPS + """
+, slots AS (
+  SELECT timezone('Asia/Kolkata', timezone('UTC', order_date_time)) AS local, 0 AS orders, 1 AS lines FROM lines
+  UNION ALL SELECT timezone('Asia/Kolkata', timezone('UTC', order_date_time)), 1, 0 FROM headers
+)
+SELECT CAST(isodow(local) AS INTEGER) AS weekday, CAST(hour(local) AS INTEGER) AS hour, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(lines) AS BIGINT) AS lines
+FROM slots GROUP BY 1, 2
+"""

@@ -1,9 +1,7 @@
 """Whole KPI runs, their CSV outputs and the run summary.
 
 A run computes the four KPIs of one family with shared parameters. Each KPI's rows keep
-their KPI order through a ``position`` column. Positions over a whole result are numbered
-without a single-partition sort: the result is range-partitioned on its order, each task
-numbers its rows, and per-partition counts (one row per partition) give the offsets.
+their KPI order through a ``position`` column.
 """
 
 from __future__ import annotations
@@ -11,20 +9,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermart.deliveries import Deliveries
 from ordermart.functions.months import DEFAULT_REPORT_TZ
 from ordermart.functions.text import mask_mobile
 from ordermart.operators import kpis
+from ordermart.operators.positions import with_positions
 from ordermart.plans import sql_kpis
 from ordermart.sources.customers import DUCKDB_CUSTOMER_CTES
 from ordermart.sources.orders import DUCKDB_ORDER_CTES
-from ordermart.session import checkpoint_dir
 
 KPI_NAMES = ("repeat_customers", "monthly_order_trends", "regional_revenue", "top_customers")
 SQL_KPI_NAMES = ("sql_repeat_customers", "sql_monthly_order_trends", "sql_regional_revenue", "sql_top_customers")
@@ -53,44 +48,6 @@ class OrderedKpi:
     columns: tuple[str, str]  # the KPI's own column names
 
 
-def _with_local_numbers(df: DataFrame) -> DataFrame:
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for batch in batches:
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array([pid] * n, pa.int32()), pa.array(range(seen + 1, seen + n + 1), pa.int64())],
-                schema=batch.schema.append(pa.field("_pid", pa.int32())).append(pa.field("_local", pa.int64())),
-            )
-            seen += n
-
-    return df.mapInArrow(number, schema)
-
-
-def with_positions(df: DataFrame, order: tuple[Column, ...]) -> DataFrame:
-    """``df`` plus a 1-based ``position`` following ``order`` (which must be total).
-
-    The numbered rows are checkpointed once, so the offsets and the rows come from the
-    same range partitioning.
-    """
-    checkpoint_dir(df.sparkSession)
-    numbered = _with_local_numbers(df.repartitionByRange(*order).sortWithinPartitions(*order)).checkpoint()
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded input for the running sum and the broadcast.
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    return numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        "position", (F.col("_off") + F.col("_local")).cast("bigint")
-    ).drop("_pid", "_local", "_off")
-
-
 def frame_kpis(d: Deliveries, p: RunParams) -> list[OrderedKpi]:
     """The four frame KPIs as labelled, ordered results."""
     grain = d.headers if p.granularity == "header" else d.lines

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.numbers import AMOUNT_TYPE, parse_amount, parse_count
+from ordermart.functions.numbers import parse_amount, parse_count
 from ordermart.functions.text import DUCKDB_WHITESPACE, clean_text, order_mobile, strip_outer
 from ordermart.functions.timestamps import DEFAULT_SOURCE_TZ, with_parsed_timestamp
 from ordermart.session import scratch_dir
@@ -59,7 +59,8 @@ def parse_lines(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> DataFra
     )
 
 
-def _all_ok() -> F.Column:
+def line_parses() -> F.Column:
+    """Whether all checked fields of a line of ``parse_lines`` could be read."""
     return F.col("order_date_time_ok") & F.col("sku_count_ok") & F.col("total_amount_ok")
 
 
@@ -72,7 +73,7 @@ def order_file_status(lines: DataFrame, source_tz: str = DEFAULT_SOURCE_TZ) -> D
     spark = lines.sparkSession
     path = scratch_dir(spark, "order-files")
     per_file = parse_lines(lines, source_tz).groupBy("file_id")
-    per_file.agg(F.bool_and(_all_ok()).alias("accepted"), F.count(F.lit(1)).alias("n_lines")).write.parquet(path)
+    per_file.agg(F.bool_and(line_parses()).alias("accepted"), F.count(F.lit(1)).alias("n_lines")).write.parquet(path)
     return spark.read.schema("file_id bigint, accepted boolean, n_lines bigint").parquet(path)
 
 
@@ -138,15 +139,6 @@ def order_line_rejects(lines: DataFrame, delivery_files: DataFrame, source_tz: s
     )
 
 
-def empty_parsed(spark) -> DataFrame:
-    """An empty frame with the parsed-line schema."""
-    return spark.createDataFrame(
-        [],
-        "file_id bigint, line_no int, order_id string, mobile_number string, order_date_time timestamp, "
-        f"sku_id string, sku_count int, total_amount {AMOUNT_TYPE}",
-    )
-
-
 # ---- The same results in DuckDB SQL, used by the tests -----------------------------------
 # Common table expressions (without the leading WITH): ``parsed`` (every line, NULL where a
 # value fails), ``rejected`` (files with a failing value), ``lines`` (accepted lines) and
