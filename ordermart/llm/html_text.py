@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.common import read_table, record_batch, stored
 
-#: A comment, an element whose inside is no markup, a declaration, or a tag.
+#: A comment, an element whose inside is no markup, a declaration, or a tag. Nothing is tried
+#: twice, so before a ``>`` every tag is found in one pass.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>",
     re.S | re.I,
 )
 BLOCKS = frozenset(
@@ -59,26 +60,43 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
 class Element:
-    __slots__ = ("parent", "name", "furniture", "maybe", "start", "end")
+    """An element; ``block`` is the nearest block around it or itself, ``content`` whether it is in labelled content."""
+
+    __slots__ = ("parent", "name", "furniture", "maybe", "start", "end", "block", "content")
 
     def __init__(self, parent: Element | None, name: str, furniture: bool, maybe: bool, start: int):
         self.parent, self.name, self.furniture, self.maybe, self.start, self.end = parent, name, furniture, maybe, start, -1
+        self.block = self if name in BLOCKS or parent is None else parent.block
+        self.content = name in CONTENT or parent is not None and parent.content
+
+
+def never_ends(found: re.Match) -> bool:
+    """Whether the match is a comment or an element without markup that takes up the rest of the page."""
+    if found[1]:
+        return found[0].rpartition("</")[2].strip(" \t\n\r\f>").lower() != found[1].lower()
+    return found[0].startswith("<!--") and not found[0].endswith("-->")
 
 
 def parse(page: str) -> tuple[list[tuple[str, Element, str]], list[Element]]:
     """The page as items ``(kind, element, text)``: kind ``text``, or the name of a tag, ``/name`` for an end."""
     root = Element(None, "", False, False, 0)
     items, elements, here, at = [], [root], root, 0
+    open_names: Counter[str] = Counter()
 
     def close(element: Element) -> Element:
         nonlocal here
         while here is not element:
             here.end = len(items)
+            open_names[here.name] -= 1
             here = here.parent
         element.end = len(items)
+        open_names[element.name] -= 1
         return element.parent
 
-    for found in MARKUP.finditer(page):
+    last = page.rfind(">") + 1  # no tag begins after it, a comment may
+    comment = page.find("<!--", last)
+    found = None
+    for found in MARKUP.finditer(page, 0, last):
         if found.start() > at:
             items.append(("text", here, page[at : found.start()]))
         at = found.end()
@@ -86,28 +104,28 @@ def parse(page: str) -> tuple[list[tuple[str, Element, str]], list[Element]]:
         if not name:
             continue
         if found[2]:
-            open_ = here
-            while open_ and open_.name != name:
-                open_ = open_.parent
-            if open_ and open_.parent:
+            if open_names[name]:
+                open_ = here
+                while open_.name != name:
+                    open_ = open_.parent
                 items.append(("/" + name, open_.parent, ""))
                 here = close(open_)
             continue
         if name in SELF_CLOSING or name in BLOCKS:
-            old = here
-            while old.parent and old.name not in BLOCKS:
-                old = old.parent
+            old = here.block
             if old.parent and old.name == (name if name in SELF_CLOSING else "p") or old.name == "p" and name in BLOCKS:
                 here = close(old)
         items.append((name, here, ""))
         if name not in VOID and not found[4].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(found[4])) if found[4] else ""
-            header = name == "header" and not within(here, CONTENT)
+            header = name == "header" and not here.content
             maybe = name == "form" or name not in (*CONTENT, "body", "html") and bool(named) and bool(FURNITURE.search(named))
             here = Element(here, name, here.furniture or name in ASIDE or header, maybe, len(items))
             elements.append(here)
-    if at < len(page):
-        items.append(("text", here, page[at:]))
+            open_names[name] += 1
+    tail = "" if at == last and found and never_ends(found) else page[at : comment if comment >= 0 else None]
+    if tail:
+        items.append(("text", here, tail))
     close(root)
     settle_furniture(items, elements)
     return items, elements
@@ -131,21 +149,12 @@ def settle_furniture(items: list[tuple[str, Element, str]], elements: list[Eleme
         e.furniture = e.furniture or e.parent.furniture or e.maybe and not (wraps and most)
 
 
-def within(element: Element | None, names: tuple[str, ...]) -> bool:
-    while element:
-        if element.name in names:
-            return True
-        element = element.parent
-    return False
-
-
 def feature(kind: str, element: Element) -> str:
     """What an item's score depends on: a word's block element, or the tag's name."""
     if kind != "text":
         return kind.lstrip("/")
-    while element.parent and element.name not in BLOCKS:
-        element = element.parent
-    return "word in " + ("furniture" if element.furniture else element.name)
+    block = element.block
+    return "word in " + ("furniture" if block.furniture else block.name)
 
 
 def learned_scores(pages: DataFrame) -> dict[str, float]:
@@ -160,7 +169,7 @@ def learned_scores(pages: DataFrame) -> dict[str, float]:
                 if any(e.name in CONTENT for e in elements):
                     for kind, element, text in items:
                         n = len(text.split()) if kind == "text" else 1
-                        counts[within(element, CONTENT)][feature(kind, element)] += n
+                        counts[element.content][feature(kind, element)] += n
         names = sorted(counts[0] | counts[1])
         yield record_batch(out, names, [counts[1][n] for n in names], [counts[0][n] for n in names])
 

@@ -25,8 +25,8 @@ from ordermart.llm.shingles import mixed, word_hashes
 
 #: Labelled documents that the field is trained on, half of each label where there are enough.
 TRAINING_DOCUMENTS = 3000
-#: Lines of one training document that count; longer documents give their first lines.
-TRAINING_LINES = 200
+#: Lines that training takes as one chain; a longer document gives several.
+CHAIN_LINES = 200
 LEAST_CONTENT = 0.5
 #: Upper edges of the bins of each share; a last feature is always on.
 EDGES = np.array([0.01, 0.05, 0.12, 0.25, 0.5])
@@ -181,20 +181,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Train the field on a sample of ``docs`` that ``labels (doc_id, quality)`` covers."""
-    kinds = pa.schema([("quality", pa.int64()), ("features", pa.list_(pa.int64()))])
+    kinds = pa.schema([("quality", pa.int64()), ("features", pa.binary())])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = Lines(batch["text"])
             bounds = np.searchsorted(lines.owner, np.arange(lines.documents + 1))
-            parts = [lines.features[a : min(b, a + TRAINING_LINES)].ravel().tolist() for a, b in zip(bounds, bounds[1:])]
+            parts = [lines.features[a:b].astype(np.uint8).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield record_batch(kinds, batch["quality"].to_pylist(), parts)
 
-    rows = labelled_sample(docs, labels, TRAINING_DOCUMENTS).mapInArrow(task, "quality long, features array<long>").collect()
+    rows = labelled_sample(docs, labels, TRAINING_DOCUMENTS).mapInArrow(task, "quality long, features binary").collect()
     rows = [r for r in sorted(rows) if r.features]
-    parts = [np.array(r.features).reshape(-1, SHARES + 1) for r in rows]
+    lines = [(r.quality, np.frombuffer(r.features, np.uint8).astype(np.int64).reshape(-1, SHARES + 1)) for r in rows]
+    chains = [(quality, part[a : a + CHAIN_LINES]) for quality, part in lines for a in range(0, len(part), CHAIN_LINES)]
+    parts = [part for _, part in chains]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    known = np.repeat([r.quality for r in rows], [len(p) for p in parts]).astype(np.int64)
+    known = np.repeat([quality for quality, _ in chains], [len(p) for p in parts]).astype(np.int64)
     return train(np.concatenate([*parts, np.zeros((0, SHARES + 1), np.int64)]), owner, known)
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -99,6 +100,16 @@ def test_page_wrappers_are_no_furniture():
     assert html_text.main_text(page, {}) == text
 
 
+def test_broken_markup_ends_within_seconds():
+    """Made up for the test: tags that never close, open elements with stray end tags, an open comment and script."""
+    started = time.monotonic()
+    for page in ("<a " * 350_000, "<b>" * 20_000 + "</i>" * 20_000 + "<p>x" * 20_000, '<a "' * 250_000 + ">", "<!--" * 250_000, "<script" * 150_000):
+        html_text.main_text(page, {})
+    assert time.monotonic() - started < 20
+    assert html_text.main_text("<p>one two</p>three <!-- four", {}) == "one two\nthree"
+    assert html_text.main_text("<p>one two</p><script>three > four", {}) == "one two"
+
+
 def test_rare_tags_share_a_learned_score(spark, monkeypatch):
     monkeypatch.setattr(html_text, "OWN_SCORES", 4)
     tags = "".join(f"<x-{i}>" for i in range(50))

@@ -59,6 +59,16 @@ def test_both_filters_keep_prose_and_drop_junk(spark):
         assert select(docs, docs, labels.limit(0)).count() > 0
 
 
+def test_lines_far_down_are_learned_from(spark, monkeypatch):
+    """Made up for the test: documents alike for 300 lines, after which the bad ones hold only capitals."""
+    seen = []
+    monkeypatch.setattr(line_labels, "train", lambda features, owner, labels: seen.append((len(features), max(np.bincount(owner)))))
+    docs = [(i, "plain words here\n" * 300 + ("LOUD WORDS HERE\n" * 50 if i % 2 else "")) for i in range(6)]
+    labels = [(i, 1 - i % 2) for i in range(6)]
+    line_labels.fit(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert seen == [(6 * 300 + 3 * 50, line_labels.CHAIN_LINES)]
+
+
 def test_last_sampled_score(spark, monkeypatch):
     monkeypatch.setattr(resampling, "SORTED_ROWS", 5)
     values = [float(i % 50) for i in range(300)] + [1e6, -1e6]
