@@ -418,7 +418,7 @@ def kpi_summary(
     granularity: str = "header", window_days: int = 30, mask: bool = True,
 ) -> DataFrame:
     params = report.RunParams(now, tz, granularity, window_days, mask)
-    return report.kpi_summary(Deliveries(spark, root), params)
+    return report.kpi_summary(Deliveries(spark, root).materialize(), params)
 
 
 def write_kpi_csv(

@@ -3,8 +3,7 @@ SKUs bought together.
 
 Baskets are nearly always small (an order has a handful of lines), but the blank order id
 gathers every line delivered without one, so one "order" may hold a large share of all
-SKUs. Pair counting therefore never expands all pairs of a large basket: small baskets
-emit their pairs, and large baskets are handled through their SKU memberships.
+SKUs. Its pairs are dealt out to as many tasks as it is large.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.months import DEFAULT_REPORT_TZ, year_month
+from ordermart.session import scratch_dir
 from ordermart.sources.orders import DUCKDB_ORDER_STEPS
 
-# Baskets with more distinct SKUs than this are counted without expanding their pairs.
-SMALL_BASKET_MAX_SKUS = 64
+# SKUs of one basket that one task pairs with all others of it.
+SKUS_PER_PART = 64
 
 
 def sku_units_by_month(lines: DataFrame, tz: str = DEFAULT_REPORT_TZ) -> DataFrame:
@@ -49,79 +49,25 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     return sizes.groupBy(F.col("skus").cast("int").alias("skus")).agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
 
 
-def sku_pair_cooccurrence(
-    lines: DataFrame, min_orders: int = 2, small_basket_max: int = SMALL_BASKET_MAX_SKUS
-) -> DataFrame:
+def sku_pair_cooccurrence(lines: DataFrame, min_orders: int = 2, skus_per_part: int = SKUS_PER_PART) -> DataFrame:
     """Unordered pairs of distinct non-blank SKUs with the number of orders holding both;
     pairs in fewer than ``min_orders`` orders are left out.
 
-    Exact for every basket size:
-
-    * baskets of at most ``small_basket_max`` SKUs emit their pairs (bounded per order);
-    * large baskets are kept as (order, SKU) memberships. Their contribution to a pair is
-      the number of large baskets containing both SKUs. It is added to every pair seen in
-      a small basket by joining each side's memberships, and pairs seen only in large
-      baskets lie in at least two of them when ``min_orders >= 2``, so they are found
-      from pairs of large baskets that share SKUs. With ``min_orders <= 1`` every pair
-      inside a large basket is itself part of the answer and is emitted.
+    A SKU in fewer than ``min_orders`` orders is in no such pair and is dropped first. The SKUs
+    of a basket are then split into parts, each joined with the whole basket; an order of
+    usual size is one part.
     """
-    members = lines.where(F.col("sku_id") != "").select("order_id", "sku_id").distinct()
-    sizes = members.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = members.join(sizes, "order_id")
-    small = sized.where(F.col("n") <= small_basket_max)
-    large = sized.where(F.col("n") > small_basket_max).select("order_id", "sku_id")
-
-    small_sets = small.groupBy("order_id").agg(F.array_sort(F.collect_list("sku_id")).alias("skus"))
-    small_pairs = (
-        small_sets.select(F.explode("skus").alias("sku_a"), "skus")
-        .select("sku_a", F.explode(F.filter("skus", lambda x: x > F.col("sku_a"))).alias("sku_b"))
-        .groupBy("sku_a", "sku_b")
-        .agg(F.count(F.lit(1)).alias("small_orders"))
-    )
-
-    # Pairs seen only in large baskets. Nothing here gathers a large basket into one
-    # row: pairs come from joins on the basket (or basket pair) key.
-    if min_orders <= 1:
-        a, b = large.alias("a"), large.alias("b")
-        large_only = (
-            a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.sku_id") < F.col("b.sku_id")))
-            .select(F.col("a.sku_id").alias("sku_a"), F.col("b.sku_id").alias("sku_b"))
-            .distinct()
-        )
-    else:
-        a, b = large.alias("a"), large.alias("b")
-        shared = (
-            a.join(b, (F.col("a.sku_id") == F.col("b.sku_id")) & (F.col("a.order_id") < F.col("b.order_id")))
-            .select(F.col("a.order_id").alias("o1"), F.col("b.order_id").alias("o2"), F.col("a.sku_id").alias("sku"))
-        )
-        x, y = shared.alias("x"), shared.alias("y")
-        large_only = (
-            x.join(
-                y,
-                (F.col("x.o1") == F.col("y.o1")) & (F.col("x.o2") == F.col("y.o2")) & (F.col("x.sku") < F.col("y.sku")),
-            )
-            .select(F.col("x.sku").alias("sku_a"), F.col("y.sku").alias("sku_b"))
-            .distinct()
-        )
-
-    candidates = small_pairs.select("sku_a", "sku_b").unionByName(large_only).distinct()
-    la, lb = large.alias("la"), large.alias("lb")
-    large_counts = (
-        candidates.join(la, F.col("sku_a") == F.col("la.sku_id"))
-        .join(lb, (F.col("sku_b") == F.col("lb.sku_id")) & (F.col("la.order_id") == F.col("lb.order_id")))
-        .groupBy("sku_a", "sku_b")
-        .agg(F.count(F.lit(1)).alias("large_orders"))
-    )
-    total = (
-        candidates.join(small_pairs, ["sku_a", "sku_b"], "left")
-        .join(large_counts, ["sku_a", "sku_b"], "left")
-        .select(
-            "sku_a",
-            "sku_b",
-            (F.coalesce("small_orders", F.lit(0)) + F.coalesce("large_orders", F.lit(0))).cast("bigint").alias("orders"),
-        )
-    )
-    return total.where(F.col("orders") >= min_orders)
+    spark, path = lines.sparkSession, scratch_dir(lines.sparkSession, "baskets")
+    lines.where(F.col("sku_id") != "").select("order_id", "sku_id").distinct().write.parquet(path)
+    members = spark.read.schema("order_id string, sku_id string").parquet(path)
+    frequent = members.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    members = members.join(frequent.select("sku_id"), "sku_id", "left_semi")
+    parts = F.ceil(F.count(F.lit(1)) / skus_per_part).cast("int").alias("parts")
+    sized = members.join(members.groupBy("order_id").agg(parts, F.count(F.lit(1)).alias("n")).where("n > 1"), "order_id")
+    one = sized.select("order_id", F.pmod(F.xxhash64("sku_id"), "parts").cast("int").alias("part"), F.col("sku_id").alias("sku_a"))
+    other = sized.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("sku_id").alias("sku_b"))
+    pairs = one.join(other, ["order_id", "part"]).where("sku_a < sku_b")
+    return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 
 
 # ---- The same results in DuckDB SQL (default parameters), used by the tests --------------

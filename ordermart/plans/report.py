@@ -46,6 +46,7 @@ class OrderedKpi:
     rows: DataFrame  # label, value and the order columns
     order: tuple[Column, ...]
     columns: tuple[str, str]  # the KPI's own column names
+    whole: bool = False  # whether the value is a count
 
 
 def frame_kpis(d: Deliveries, p: RunParams) -> list[OrderedKpi]:
@@ -66,12 +67,14 @@ def frame_kpis(d: Deliveries, p: RunParams) -> list[OrderedKpi]:
             repeat.select(shown.alias("label"), F.col("n").cast("double").alias("value"), "mobile_number", "n"),
             (F.desc("n"), F.asc("mobile_number")),
             ("mobile_number", "order_count"),
+            whole=True,
         ),
         OrderedKpi(
             "monthly_order_trends",
             trends.select(F.col("ym").alias("label"), F.col("orders").cast("double").alias("value"), "ym"),
             (F.asc("ym"),),
             ("ym", "orders"),
+            whole=True,
         ),
         OrderedKpi(
             "regional_revenue",
@@ -179,8 +182,8 @@ def write_kpi_csv(results: list[OrderedKpi], p: RunParams, folder: str) -> list[
     """Write each full KPI, in its order and with a header of its column names, to its
     own folder below ``folder`` (replacing earlier output). A blank folder writes nothing.
 
-    Each KPI goes to a single CSV file: the sorted result is range-partitioned and the
-    partitions are concatenated in order by one writer task.
+    The sorted result is range-partitioned and each partition writes a file, so the files'
+    names follow the KPI's order. Counts are written as whole numbers.
     """
     if not folder or not folder.strip():
         return []
@@ -189,8 +192,8 @@ def write_kpi_csv(results: list[OrderedKpi], p: RunParams, folder: str) -> list[
     for k in results:
         out = f"{folder.rstrip('/')}/{names[k.name]}"
         k.rows.orderBy(*k.order).select(
-            F.col("label").alias(k.columns[0]), F.col("value").alias(k.columns[1])
-        ).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+            F.col("label").alias(k.columns[0]), F.col("value").cast("long" if k.whole else "double").alias(k.columns[1])
+        ).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
         written.append(out)
     return written
 
@@ -198,17 +201,20 @@ def write_kpi_csv(results: list[OrderedKpi], p: RunParams, folder: str) -> list[
 def read_kpi_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Records read back from written KPI folders: ``(file, position, label, value)``.
 
-    Files are read whole (``multiLine``), one task per file, so the row index within the
-    task is the record's position in the file.
+    Files are read whole (``multiLine``), so a file's rows have consecutive ids; the files'
+    counts, one row each, tell how many records come before it.
     """
     schema = "label string, value string"
     frames = []
     for path in paths:
         df = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+        df = df.select("*", F.col("_metadata.file_name").alias("part"), F.monotonically_increasing_id().alias("id"))
+        parts = df.groupBy("part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         frames.append(
-            df.select(
+            df.join(parts.select("part", "first", before.alias("before")), "part").select(
                 F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("file"),
-                ((F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))) + 1).cast("bigint").alias("position"),
+                (F.col("before") + F.col("id") - F.col("first") + 1).alias("position"),
                 F.coalesce("label", F.lit("")).alias("label"),
                 "value",
             )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans import report
+from ordermart.plans import jdbc, report
 from tests.conftest import data_dir, utc
 
 NOW = utc(2025, 11, 7)
@@ -89,3 +92,27 @@ def test_forecast_extends_the_series(spark, root):
     assert len(history) == jobs.monthly_order_trends(spark, root).count()
     assert len(future) == 3 and all(r["orders"] is None and r["forecast"] >= 0 for r in future)
     assert future[0]["ym"] > history[-1]["ym"]
+
+
+def test_jdbc_reads_by_key_ranges(spark, root):
+    """A second copy inserts nothing; each key lies in exactly one range."""
+    customers = spark.read.parquet(f"{root}/customer_master.parquet")
+    url, props = "jdbc:derby:memory:ranges;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for _ in range(2):
+        back = jdbc.copy_table(spark, customers, url, "customer_master", props, rows_per_read=30)
+    assert back.rdd.getNumPartitions() == -(-customers.count() // 30)
+    assert back.exceptAll(customers).count() == 0 and back.count() == customers.count()
+
+
+def test_long_kpis_keep_their_order_in_several_files(spark, scratch):
+    rows = spark.range(5000).selectExpr("concat('m', id % 50) label", "double(id % 977) value", "id").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kpi = report.OrderedKpi("repeat_customers", rows, (F.desc("value"), F.asc("id")), ("mobile_number", "order_count"), whole=True)
+        paths = report.write_kpi_csv([kpi], report.RunParams(utc(2025, 11, 7)), f"{scratch}/kpis")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([f for f in os.listdir(paths[0]) if f.endswith(".csv")]) > 1
+    got = [(r.position, r.label, r.value) for r in report.read_kpi_csv(spark, paths).orderBy("position").collect()]
+    expected = sorted(rows.collect(), key=lambda r: (-r.value, r.id))
+    assert got == [(i, r.label, str(int(r.value))) for i, r in enumerate(expected, 1)]
