@@ -31,6 +31,8 @@ CERTAINTY = 0.97
 LEAF = 32
 #: Vectors of one block, and queries that one task puts to it.
 BLOCK, PORTION = 20_000, 1000
+#: Queries whose leaves are verified together.
+TOGETHER = 100
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -55,31 +57,49 @@ def kd_leaves(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int, longest: float) -> Iterator[tuple]:
-    """``(query id, id, score)`` of the ``k`` nearest found for each query."""
+    """``(query id, id, score)`` of the ``k`` nearest found for each query.
+
+    A leaf is verified for all queries whose turn it is at in one matrix product; these
+    scores only choose the vectors whose scores are then worked out one by one.
+    """
     draw = np.random.default_rng(17).standard_normal((vectors.shape[1] + 1, PROJECTED))
     extra = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
     order, starts, low, high = kd_leaves(np.column_stack((vectors, extra)) @ draw)
     vectors, ids = vectors[order], ids[order]
-    for query, name in zip(queries, own.tolist()):
-        point = query @ draw[:-1]
-        away = np.maximum(0, np.maximum(low - point, point - high))
-        away = (away**2).sum(axis=1)
-        by = np.argsort(away)
-        scores, found, at, step = np.zeros(0), np.zeros(0, np.int64), 0, 8
-        fixed = (query**2).sum() + longest**2
-        while at < len(by):
-            if len(found) == k:
-                last = max(fixed - 2 * scores[-1], 1e-12)
-                if chi_square(away[by[at]] / last) >= CERTAINTY:
-                    break
-            rows = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in by[at : at + step]])
-            rows = rows[ids[rows] != name]
-            scores = np.append(scores, (vectors[rows] * query).sum(axis=1))
-            found = np.append(found, ids[rows])
-            best = np.lexsort((found, -scores))[:k]
-            scores, found = scores[best], found[best]
-            at += step
-        yield from zip([name] * len(found), found.tolist(), scores.tolist())
+    for a in range(0, len(queries), TOGETHER):
+        some, names = queries[a : a + TOGETHER], own[a : a + TOGETHER]
+        scores = verified_scores(vectors, starts, low, high, some, some @ draw[:-1], names[:, None] == ids, k, longest)
+        for query, name, score in zip(some, names.tolist(), scores):
+            least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+            near = np.flatnonzero((score > -np.inf) & (score >= least - 1e-9 * longest * np.sqrt((query**2).sum())))
+            exact = (vectors[near] * query).sum(axis=1)
+            best = np.lexsort((ids[near], -exact))[:k]
+            yield from zip([name] * len(best), ids[near[best]].tolist(), exact[best].tolist())
+
+
+def verified_scores(
+    vectors: np.ndarray, starts: np.ndarray, low: np.ndarray, high: np.ndarray, queries: np.ndarray, points: np.ndarray, barred: np.ndarray, k: int, longest: float
+) -> np.ndarray:
+    """Each query's inner products with the vectors verified for it; minus infinity for all others and where ``barred``."""
+    away = (np.maximum(0, np.maximum(low - points[:, None], points[:, None] - high)) ** 2).sum(axis=2)
+    by = np.argsort(away, axis=1)
+    turn = np.argsort(by, axis=1)
+    fixed = (queries**2).sum(axis=1) + longest**2
+    scores = np.full((len(queries), len(vectors)), -np.inf)
+    live, at, step = np.arange(len(queries)), 0, 8
+    while len(live):
+        now = (turn[live] >= at) & (turn[live] < at + step)
+        for leaf in np.flatnonzero(now.any(axis=0)).tolist():
+            asking, own = live[now[:, leaf]], slice(starts[leaf], starts[leaf + 1])
+            scores[asking, own] = queries[asking] @ vectors[own].T
+        scores[barred] = -np.inf
+        at, step = at + step, 4 * step
+        if at >= by.shape[1]:
+            break
+        if len(vectors) > k:
+            last = np.maximum(fixed[live] - 2 * np.partition(scores[live], -k, axis=1)[:, -k], 1e-12)
+            live = live[chi_square(away[live, by[live, at]] / last) < CERTAINTY]
+    return scores
 
 
 def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
