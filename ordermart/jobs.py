@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ordermart.deliveries import Deliveries
 from ordermart.functions.months import DEFAULT_REPORT_TZ
 from ordermart.functions.text import mask_mobile, remove_all_whitespace, order_mobile
-from ordermart.operators import analytics, approx, customers, identity, kpis, quality, skus
+from ordermart.operators import analytics, approx, customers, delivery_checks, forecasts, identity, kpis, quality, skus
 from ordermart.operators.dedup import HEADER_COLUMNS
 from ordermart.operators.joins import orders_with_region
-from ordermart.plans import ingest, jdbc, layers, report, restatements, sql_kpis
+from ordermart.plans import corrections, ingest, jdbc, layers, report, restatements, sharing, sql_kpis
 from ordermart.plans import store as store_rules
 from ordermart.plans.store import Store
 from ordermart.session import scratch_dir
@@ -268,6 +268,21 @@ def repeat_purchase_interval(spark: SparkSession, root: str, tz: str = DEFAULT_R
     return customers.repeat_purchase_interval(stored_headers(spark, root), tz)
 
 
+def customer_return_scores(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW, window_days: int = 30) -> DataFrame:
+    return forecasts.customer_return_scores(Deliveries(spark, root).headers, now, window_days)
+
+
+def unified_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the cluster of each id and mobile (to a fresh folder below the shared checkpoint
+    folder unless one is given) and return one record per party."""
+    d = Deliveries(spark, root)
+    records = d.cleaned_customers.unionByName(d.tables.customer_master, allowMissingColumns=True)
+    clustered = identity.with_cluster_key(spark, records)
+    out = folder or scratch_dir(spark, "customer-clusters")
+    identity.cluster_members(clustered).write.parquet(out)
+    return identity.unified_customers(clustered, spark.read.parquet(out), d.headers)
+
+
 def stored_headers(spark: SparkSession, root: str) -> DataFrame:
     """Order headers written to the shared work folder, for jobs that read them several times."""
     path = scratch_dir(spark, "headers")
@@ -307,6 +322,10 @@ def sku_pair_cooccurrence(spark: SparkSession, root: str, min_orders: int = 2) -
     return skus.sku_pair_cooccurrence(Deliveries(spark, root).lines, min_orders)
 
 
+def sku_demand_forecast(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    return forecasts.sku_demand_forecast(Deliveries(spark, root).lines, now)
+
+
 # ---- data quality -------------------------------------------------------------------------
 
 
@@ -332,6 +351,27 @@ def late_order_lines(spark: SparkSession, root: str, min_delay_hours: float = DE
     return quality.late_order_lines(d.lines, d.tables.delivery_files, min_delay_hours)
 
 
+def check_deliveries(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Failing records are written to a fresh folder below the shared checkpoint folder unless one is given."""
+    d = Deliveries(spark, root)
+    t = d.tables
+    known = d.cleaned_customers.select("mobile_number").unionByName(t.customer_master.select("mobile_number"))
+    out = folder or scratch_dir(spark, "failing-records")
+    return delivery_checks.check_deliveries(spark, t.delivery_files, t.order_lines, t.customer_rows, known, out)
+
+
+def rejected_file_impact(spark: SparkSession, root: str) -> DataFrame:
+    """The orders of rejected files are written to the shared work folder, so that their size is
+    known when all other orders are searched for them."""
+    t = Tables(spark, root)
+    status = order_source.order_file_status(t.order_lines)
+    path = scratch_dir(spark, "rejected-orders")
+    rejected = delivery_checks.rejected_orders(t.order_lines, status)
+    rejected.write.parquet(path)
+    held = order_source.accepted_order_lines(t.order_lines, status).select("order_id").unionByName(t.order_master.select("order_id"))
+    return delivery_checks.rejected_file_impact(spark.read.schema(rejected.schema).parquet(path), t.delivery_files, held)
+
+
 def region_spellings(spark: SparkSession, root: str) -> DataFrame:
     return quality.region_spellings(Deliveries(spark, root).cleaned_customers)
 
@@ -400,6 +440,15 @@ def insert_new_orders(spark: SparkSession, root: str) -> DataFrame:
     return store.appended_orders().select(*ingest.INSERTED_ORDER_COLUMNS)
 
 
+def apply_order_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply all deliveries to the stored orders, kept in a fresh folder below the shared checkpoint
+    folder unless one is given; files applied there before are skipped."""
+    d = Deliveries(spark, root)
+    orders = corrections.CorrectedOrders(spark, folder or scratch_dir(spark, "corrected-orders"), d.tables.order_master)
+    orders.apply(d.lines)
+    return orders.orders()
+
+
 def skipped_customer_rows(spark: SparkSession, root: str) -> DataFrame:
     d = Deliveries(spark, root)
     return ingest.skipped_customer_rows(d.cleaned_customers, d.customers, insert_new_customers(spark, root), d.tables.customer_master)
@@ -410,6 +459,20 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     return store_rules.conform_tables(store.customers(), store.orders())
 
 
+# Good for trials only, since everyone can read it here. Give a secret of your own before a copy is shared.
+TRIAL_SECRET = "ordermart-trial"
+
+
+def share_orders_without_pii(spark: SparkSession, root: str, secret: str = TRIAL_SECRET, folder: str | None = None) -> DataFrame:
+    """Write orders, lines and customers with tokens for mobiles (to a fresh folder below the shared
+    checkpoint folder unless one is given) and return the orders."""
+    if secret == TRIAL_SECRET:
+        log.warning("tokens are made with the public trial secret; do not share this copy")
+    d = Deliveries(spark, root)
+    orders = orders_with_region(d.headers, d.first_customers)
+    return sharing.share_orders(spark, orders, d.lines, d.first_customers, secret, folder or scratch_dir(spark, "shared-orders"))
+
+
 # ---- whole runs and reports ---------------------------------------------------------------
 
 
