@@ -161,7 +161,8 @@ def monthly_orders_forecast(
     trend: DataFrame, horizon: int = 3, history_months: int = 12, complete_before: str | None = None
 ) -> DataFrame:
     """Least-squares linear trend over the last ``history_months`` complete months of a
-    monthly order series ``(ym, orders)``, projected ``horizon`` months ahead.
+    monthly order series ``(ym, orders)``, projected ``horizon`` months ahead. Months that the
+    series leaves out had no orders.
 
     ``complete_before`` (``yyyy-MM``) marks the first month that may still be filling
     up; it and later months are left out of the fit. By default the last month of the
@@ -172,7 +173,11 @@ def monthly_orders_forecast(
     aggregates over that bounded input.
     """
     whole = Window.partitionBy()
-    indexed = trend.select("ym", "orders", months_between_ym(F.lit("2000-01"), F.col("ym")).alias("idx"))
+    found = trend.select("orders", months_between_ym(F.lit("2000-01"), F.col("ym")).alias("idx"))
+    following = F.lead("idx", 1).over(Window.orderBy("idx"))
+    gap = F.explode(F.sequence(F.col("idx"), F.coalesce(F.col("next") - 1, F.col("idx"))))
+    months = found.withColumn("next", following).select("orders", F.col("idx").alias("from"), gap.alias("idx"))
+    indexed = months.select(_ym_of_index(F.col("idx")).alias("ym"), F.when(F.col("idx") == F.col("from"), F.col("orders")).otherwise(0).alias("orders"), "idx")
     if complete_before is None:
         cut = F.max("idx").over(whole)
     else:
@@ -185,7 +190,6 @@ def monthly_orders_forecast(
         "idx",
         F.regr_slope(F.when(in_fit, F.col("orders")), F.when(in_fit, F.col("idx"))).over(whole).alias("slope"),
         F.regr_intercept(F.when(in_fit, F.col("orders")), F.when(in_fit, F.col("idx"))).over(whole).alias("intercept"),
-        F.max(F.when(in_fit, F.col("idx"))).over(whole).alias("fit_last"),
         F.max("idx").over(whole).alias("last_idx"),
     )
     history = fitted.select(

@@ -21,11 +21,13 @@ PARSED_FIELDS = ("order_id", "mobile_number", "order_date_time", "sku_id", "sku_
 def order_header_conflicts(lines: DataFrame) -> DataFrame:
     """Orders whose lines disagree on mobile, time or total.
 
-    Distinct counts are computed by Spark's expand-based rewrite, which groups by
-    (order, value) first, so a large order is spread over many tasks.
+    Equal lines are counted together first: most orders are then one row, and only those rows are
+    repeated for the three distinct counts. These group by (order, value), so a large order is
+    spread over many tasks.
     """
-    stats = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+    alike = lines.groupBy("order_id", "mobile_number", "order_date_time", "total_amount").agg(F.count(F.lit(1)).alias("lines"))
+    stats = alike.groupBy("order_id").agg(
+        F.sum("lines").cast("bigint").alias("line_count"),
         F.count_distinct("mobile_number").cast("bigint").alias("mobiles"),
         F.count_distinct("order_date_time").cast("bigint").alias("times"),
         F.count_distinct("total_amount").cast("bigint").alias("totals"),

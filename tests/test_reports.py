@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
+from ordermart.operators import analytics
 from ordermart.plans import jdbc, report
 from tests.conftest import data_dir, utc
 
@@ -94,6 +95,16 @@ def test_forecast_extends_the_series(spark, root):
     assert future[0]["ym"] > history[-1]["ym"]
 
 
+def test_forecast_counts_months_without_orders_as_zero(spark):
+    trend = spark.createDataFrame([("2024-11", 30), ("2024-12", 20), ("2025-03", 40), ("2025-04", 1)], "ym string, orders bigint")
+    rows = analytics.monthly_orders_forecast(trend, horizon=2).collect()
+    assert [(r.ym, r.orders) for r in rows] == [
+        ("2024-11", 30), ("2024-12", 20), ("2025-01", 0), ("2025-02", 0), ("2025-03", 40), ("2025-04", 1), ("2025-05", None), ("2025-06", None),
+    ]
+    # The line through 30, 20, 0, 0 and 40 is level at 18.
+    assert [round(r.forecast, 6) for r in rows] == [18.0] * 8
+
+
 def test_jdbc_reads_by_key_ranges(spark, root):
     """A second copy inserts nothing; each key lies in exactly one range."""
     customers = spark.read.parquet(f"{root}/customer_master.parquet")
