@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -18,6 +19,8 @@ from ordermart.functions.text import (
     strip_outer,
 )
 from ordermart.functions.timestamps import with_parsed_timestamp
+from ordermart.sources.orders import parse_lines
+from tests.conftest import ORDER_LINES
 
 
 def one_col(spark, values, expr):
@@ -100,3 +103,16 @@ def test_timestamps(spark):
 def test_daylight_saving(spark, zone, text, expected):
     df = spark.createDataFrame([(text,)], "raw string")
     assert with_parsed_timestamp(df, "raw", "ts", None, zone).first()["ts"] == expected
+
+
+def test_line_parse_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM leaves methods of over 8000 bytes uncompiled."""
+    lines = spark.createDataFrame([], ORDER_LINES)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parse_lines(lines.repartition(2)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
