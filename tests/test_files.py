@@ -100,6 +100,16 @@ def test_rejecting_files_does_not_shuffle_the_lines(spark, scratch):
     assert "Exchange hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_are_parsed_once(spark, scratch):
+    spark.range(6).selectExpr(
+        "id % 3 as file_id", "cast(id as int) line_no", "string(id) order_id", "'9' mobile_number",
+        "'2025-10-12T09:15:32' order_date_time", "'S' sku_id", "if(id = 4, 'x', '1') sku_count", "'1.5' total_amount",
+    ).write.parquet(f"{scratch}/delivered")
+    accepted = read_order_lines(spark.read.parquet(f"{scratch}/delivered"))
+    assert sorted(r.order_id for r in accepted.collect()) == ["0", "2", "3", "5"]
+    assert not [f for f in accepted.inputFiles() if "/delivered/" in f]  # typed lines are read, not the delivered texts
+
+
 def test_huge_exponents_end_quickly(spark):
     values = [("1e-10000000",), ("1e10000000",), ("0e99999",), ("7e3",)]
     got = [r[0] for r in spark.createDataFrame(values, "s string").select(parse_amount(F.col("s"))).collect()]
