@@ -39,6 +39,11 @@ def test_strip_and_clean(spark):
     assert one_col(spark, values, clean_text) == ["a b", "x", "y", "", "", "z"]
 
 
+def test_strip_removes_every_whitespace_character_at_the_ends_only(spark):
+    values = [v for w in WHITESPACE for v in (f"{w}a{w}b", f"a{w}b{w}", f"a{w}b", w)]
+    assert one_col(spark, values, strip_outer) == [v.strip() for v in values]
+
+
 def test_mobile_rules(spark):
     raw = ["12\t3 4", " +91 98 ", None, "0123", " 555 "]
     assert one_col(spark, raw, remove_all_whitespace) == ["1234", "+9198", "", "0123", "555"]
