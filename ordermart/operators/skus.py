@@ -3,7 +3,7 @@ SKUs bought together.
 
 Baskets are nearly always small (an order has a handful of lines), but the blank order id
 gathers every line delivered without one, so one "order" may hold a large share of all
-SKUs. Its pairs are dealt out to as many tasks as it is large.
+SKUs. Its pairs are looked up, not listed; those of other large baskets are dealt out to many tasks.
 """
 
 from __future__ import annotations
@@ -49,25 +49,44 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     return sizes.groupBy(F.col("skus").cast("int").alias("skus")).agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
 
 
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """Every unordered pair ``(sku_a, sku_b)`` of each order of ``baskets (order_id, sku_id, parts)``.
+
+    The SKUs of a basket are split into ``parts``, each joined with the whole basket; an order of
+    usual size is one part.
+    """
+    one = baskets.select("order_id", F.pmod(F.xxhash64("sku_id"), "parts").cast("int").alias("part"), F.col("sku_id").alias("sku_a"))
+    other = baskets.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("sku_id").alias("sku_b"))
+    return one.join(other, ["order_id", "part"]).where("sku_a < sku_b").select("sku_a", "sku_b")
+
+
 def sku_pair_cooccurrence(lines: DataFrame, min_orders: int = 2, skus_per_part: int = SKUS_PER_PART) -> DataFrame:
     """Unordered pairs of distinct non-blank SKUs with the number of orders holding both;
     pairs in fewer than ``min_orders`` orders are left out.
 
-    A SKU in fewer than ``min_orders`` orders is in no such pair and is dropped first. The SKUs
-    of a basket are then split into parts, each joined with the whole basket; an order of
-    usual size is one part.
+    A SKU in fewer than ``min_orders`` orders is in no such pair and is dropped first. Pairs of a
+    basket grow with the square of its size, so the ``min_orders - 1`` largest baskets (the blank
+    order id's, above all) are not paired: they are too few to make a pair count alone. A pair found
+    in the other orders is looked up in them instead.
     """
-    spark, path = lines.sparkSession, scratch_dir(lines.sparkSession, "baskets")
+    spark = lines.sparkSession
+    path, sized = scratch_dir(spark, "order-skus"), scratch_dir(spark, "baskets")
     lines.where(F.col("sku_id") != "").select("order_id", "sku_id").distinct().write.parquet(path)
     members = spark.read.schema("order_id string, sku_id string").parquet(path)
     frequent = members.groupBy("sku_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
     members = members.join(frequent.select("sku_id"), "sku_id", "left_semi")
     parts = F.ceil(F.count(F.lit(1)) / skus_per_part).cast("int").alias("parts")
-    sized = members.join(members.groupBy("order_id").agg(parts, F.count(F.lit(1)).alias("n")).where("n > 1"), "order_id")
-    one = sized.select("order_id", F.pmod(F.xxhash64("sku_id"), "parts").cast("int").alias("part"), F.col("sku_id").alias("sku_a"))
-    other = sized.select("order_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("sku_id").alias("sku_b"))
-    pairs = one.join(other, ["order_id", "part"]).where("sku_a < sku_b")
-    return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+    members.join(members.groupBy("order_id").agg(parts, F.count(F.lit(1)).alias("n")).where("n > 1"), "order_id").write.parquet(sized)
+    baskets = spark.read.schema("order_id string, sku_id string, parts int, n bigint").parquet(sized)
+
+    by_size = baskets.where("parts > 1").select("order_id", "n").distinct().orderBy(F.desc("n"), "order_id")
+    large = by_size.limit(max(min_orders - 1, 0)).select("order_id")
+    counts = basket_pairs(baskets.join(large, "order_id", "left_anti")).groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("others"))
+    holders = baskets.join(large, "order_id", "left_semi").groupBy("sku_id").agg(F.collect_list("order_id").alias("large"))
+    for sku in ("sku_a", "sku_b"):
+        counts = counts.join(holders.select(F.col("sku_id").alias(sku), F.col("large").alias(f"large_{sku}")), sku, "left")
+    both = F.coalesce(F.array_size(F.array_intersect("large_sku_a", "large_sku_b")), F.lit(0))
+    return counts.select("sku_a", "sku_b", (F.col("others") + both).alias("orders")).where(F.col("orders") >= min_orders)
 
 
 # ---- The same results in DuckDB SQL (default parameters), used by the tests --------------

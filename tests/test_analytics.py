@@ -110,6 +110,16 @@ def test_sku_pairs_match_brute_force(spark, frames, small_max, min_orders):
     assert got == exp
 
 
+def test_sku_pairs_of_the_largest_order_are_not_listed(spark, monkeypatch):
+    listed, pairs = [], skus.basket_pairs
+    monkeypatch.setattr(skus, "basket_pairs", lambda baskets: listed.append(pairs(baskets)) or listed[0])
+    baskets = {"": range(200), "a": (1, 2, 3), "b": (2, 3), **{f"one-{i}": (i,) for i in range(200)}}
+    lines = spark.createDataFrame([(order, f"s{i}") for order, held in baskets.items() for i in held], "order_id string, sku_id string")
+    got = {tuple(r) for r in skus.sku_pair_cooccurrence(lines).collect()}
+    assert got == {("s1", "s2", 2), ("s1", "s3", 2), ("s2", "s3", 3)}
+    assert listed[0].count() == 4  # not the 19,900 pairs of the blank order id
+
+
 def test_identity_clusters(spark, frames):
     root, d, lines, headers = frames
     recs = pd.concat([d.cleaned_customers.select("customer_id", "mobile_number").toPandas(),
